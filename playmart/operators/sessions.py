@@ -66,3 +66,48 @@ def assign_sessions(
         .withColumn(start_col, F.coalesce(F.col("_run_start"), F.col("_carry")))
         .drop("_b", "_prev_max", "_prev", "_start", "_run_start", "_carry")
     )
+
+
+def previous_values(
+    events: DataFrame,
+    keys: list[str],
+    ts_ms: str,
+    tie_cols: list[str],
+    value_cols: list[str],
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prefix + v`` for each value column: its value on the previous row.
+
+    Rows are ordered per ``keys`` by (ts_ms, *tie_cols), NULLs last. Like
+    ``lag`` over a window partitioned by the keys, but the window is split
+    into time buckets; the previous row of a bucket's first row is the last
+    row of the key's previous non-empty bucket, taken from a per-bucket
+    summary. ``ts_ms`` must be non-NULL.
+    """
+    ev = events.withColumn("_b", F.floor(F.col(ts_ms) / F.lit(bucket_ms)))
+    order_struct = F.struct(
+        F.col(ts_ms).alias("_t"),
+        *[F.struct(F.col(c).isNull(), F.col(c)).alias(f"_k{i}") for i, c in enumerate(tie_cols)],
+        *[F.col(v).alias(f"_v{i}") for i, v in enumerate(value_cols)],
+    )
+    last_in_bucket = (
+        ev.groupBy(*keys, "_b")
+        .agg(F.max(order_struct).alias("_last"))
+        .withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")))
+        .select(*keys, "_b", "_prev_last")
+    )
+    order = [F.col(ts_ms)] + [F.col(c).asc_nulls_last() for c in tie_cols]
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(*order)
+    out = ev.join(last_in_bucket, [*keys, "_b"])
+    first_in_bucket = F.row_number().over(in_bucket) == 1
+    out = out.withColumns(
+        {
+            f"{prefix}{v}": F.when(first_in_bucket, F.col(f"_prev_last._v{i}")).otherwise(
+                F.lag(v).over(in_bucket)
+            )
+            for i, v in enumerate(value_cols)
+        }
+    )
+    out = out.withColumn("has_previous", F.when(first_in_bucket, F.col("_prev_last").isNotNull()).otherwise(True))
+    return out.drop("_b", "_prev_last")

@@ -7,6 +7,10 @@ import math
 import pandas as pd
 
 
+def _instant(v) -> str:
+    return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def _number(v):
     if v is None or pd.isna(v):
         return None
@@ -21,10 +25,10 @@ def _normalize(pdf: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
+            out[c] = s.map(lambda v: None if pd.isna(v) else _instant(v))
         elif s.dtype == object:
             out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else
-                           (str(pd.Timestamp(v)) if hasattr(v, "isoformat") else v))
+                           (_instant(v) if hasattr(v, "isoformat") else v))
         elif pd.api.types.is_numeric_dtype(s) and not pd.api.types.is_bool_dtype(s):
             out[c] = s.astype(object).map(_number)
     return out
