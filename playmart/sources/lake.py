@@ -37,6 +37,7 @@ def write_table(
     table: LakeTable,
     cap: int = 0,
     mode: str = "overwrite",
+    dynamic: bool = False,
 ) -> str:
     """Write ``df`` as ``table`` under ``lake_root``; returns the table path.
 
@@ -45,6 +46,8 @@ def write_table(
     is a small gather rather than a full shuffle. ``mode="error"`` refuses an
     existing path; ``"overwrite"`` replaces it (static: stale partitions go);
     ``"append"`` adds files without touching other partitions.
+    ``dynamic=True`` with ``"overwrite"`` replaces only the partitions present
+    in ``df`` and leaves every other partition as it is.
     """
     path = table_dir(lake_root, table)
     out = df.select(*table.columns)
@@ -52,7 +55,7 @@ def write_table(
         out = out.limit(cap)
     writer = lay_out(out, table).write.mode(mode)
     if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "static")
+        writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
     writer.parquet(path)
