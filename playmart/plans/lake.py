@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from playmart import session
 from playmart.functions.predicates import is_play, normal_form
 from playmart.functions.time import file_date
-from playmart.operators.dedup import keep_first
 from playmart.operators.ids import dense_ids
+from playmart.plans import star
 from playmart.plans.star import (
     build_artists, build_songplays, build_songs, build_time, build_users, plays,
 )
@@ -423,3 +423,45 @@ SELECT source_file, ts, userId, sessionId, page, song, artist,
 FROM listen_events
 WHERE lower(trim(page)) = 'nextsong' AND (ts IS NULL OR page <> 'NextSong')
 """
+
+def _counts_sql(parts: dict[str, str], value: str = "n_rows") -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS {value} FROM ({sql})" for name, sql in parts.items()
+    )
+
+
+_S = {"songs": star.SONGS_SQL, "artists": star.ARTISTS_SQL, "users": star.USERS_SQL,
+      "time": star.TIME_SQL, "songplays": star.SONGPLAYS_SQL}
+CATALOG_LOAD_SQL = _counts_sql({k: _S[k] for k in ("songs", "artists")})
+ACTIVITY_LOAD_SQL = _counts_sql({k: _S[k] for k in ("users", "time", "songplays")})
+FULL_REFRESH_SQL = _counts_sql(_S)
+ROW_COUNTS_SQL = _counts_sql({
+    "song_records": "SELECT * FROM song_records",
+    "plays": "SELECT * FROM listen_events WHERE page = 'NextSong'",
+    **_S,
+})
+CAPPED_WRITE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, least(count(*), 5) AS n_written FROM ({sql})" for name, sql in _S.items()
+)
+READ_BACK_SQL = _S["songs"]
+PRUNED_MONTH_SQL = f"SELECT * FROM ({_S['songplays']}) WHERE year = 2018 AND month = 11"
+INTEGRITY_SQL = f"""
+WITH songs AS ({_S['songs']}), artists AS ({_S['artists']}), users AS ({_S['users']}),
+time AS ({_S['time']}), songplays AS ({_S['songplays']})
+SELECT 'songs_grain' AS check_name, coalesce(sum(n), 0)::BIGINT AS violations
+  FROM (SELECT count(*) AS n FROM songs GROUP BY song_id HAVING count(*) > 1)
+UNION ALL SELECT 'users_grain', coalesce(sum(n), 0)::BIGINT
+  FROM (SELECT count(*) AS n FROM users GROUP BY user_id HAVING count(*) > 1)
+UNION ALL SELECT 'time_grain', coalesce(sum(n), 0)::BIGINT
+  FROM (SELECT count(*) AS n FROM time GROUP BY start_time HAVING count(*) > 1)
+UNION ALL SELECT 'songplays_grain', coalesce(sum(n), 0)::BIGINT
+  FROM (SELECT count(*) AS n FROM songplays GROUP BY start_time, user_id, session_id HAVING count(*) > 1)
+UNION ALL SELECT 'fact_song', count(*) FROM songplays f
+  WHERE NOT EXISTS (SELECT 1 FROM songs s WHERE s.song_id IS NOT DISTINCT FROM f.song_id)
+UNION ALL SELECT 'fact_artist', count(*) FROM songplays f
+  WHERE NOT EXISTS (SELECT 1 FROM artists a WHERE a.artist_id IS NOT DISTINCT FROM f.artist_id)
+UNION ALL SELECT 'fact_user', count(*) FROM songplays f
+  WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id IS NOT DISTINCT FROM f.user_id)
+UNION ALL SELECT 'fact_time', count(*) FROM songplays f
+  WHERE NOT EXISTS (SELECT 1 FROM time t WHERE t.start_time IS NOT DISTINCT FROM f.start_time)
+"""
