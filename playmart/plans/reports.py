@@ -308,6 +308,11 @@ def sessions_by_gap(events: DataFrame, gap_ms: int = INACTIVITY_GAP_MS) -> DataF
     instants = events.groupBy("userId", "ts").agg(
         _count().alias("_events"), F.count(F.when(is_play(), 1)).alias("_plays")
     )
+    return sessions_from_instants(instants, gap_ms)
+
+
+def sessions_from_instants(instants: DataFrame, gap_ms: int = INACTIVITY_GAP_MS) -> DataFrame:
+    """Sessions from per-(userId, ts) counts ``_events`` and ``_plays``."""
     tagged = assign_sessions(instants, "userId", "ts", gap_ms)
     return tagged.groupBy("userId", "session_start_ms").agg(
         F.max("ts").alias("_end"), F.sum("_events").alias("events"), F.sum("_plays").alias("plays")

@@ -57,3 +57,19 @@ def read_log_files(spark: SparkSession, root: str, schema: T.StructType | None =
     With no schema the field types are inferred from the data.
     """
     return _reader(spark, schema, False, **options).json(f"{root.rstrip('/')}/{LOG_GLOB}")
+
+
+def inferred_field_types(df: DataFrame) -> DataFrame:
+    """One row per field of ``df``: its name, its type and its non-NULL count.
+
+    The counts come from one aggregate over the whole input.
+    """
+    from pyspark.sql import functions as F
+
+    counts = df.agg(*[F.count(F.col(f.name)).alias(f.name) for f in df.schema.fields])
+    rows = [
+        F.struct(F.lit(f.name).alias("field"), F.lit(f.dataType.simpleString()).alias("type"),
+                 F.col(f.name).alias("non_null"))
+        for f in df.schema.fields
+    ]
+    return counts.select(F.explode(F.array(*rows)).alias("_f")).select("_f.*")
