@@ -247,12 +247,13 @@ FILTER_NOT_NULL_SQL = "SELECT * FROM listen_events WHERE ts IS NOT NULL AND user
 COUNT_ROWS_SQL = "SELECT count(*) AS n FROM listen_events"
 DISTINCT_ROWS_SQL = f"SELECT DISTINCT start_time FROM ({star.STAGED_PLAYS_SQL})"
 COUNT_BY_KEY_SQL = f"SELECT ts, count(userId) AS users FROM ({profile.VALID_SQL}) GROUP BY ts"
+_VALID_COLUMNS = "ts, userId, sessionId, song, artist, level, firstName, lastName, gender, location, userAgent"
 JOIN_SEMI_SQL = f"""
-SELECT * FROM ({profile.VALID_SQL}) v
+SELECT {_VALID_COLUMNS} FROM ({profile.VALID_SQL}) v
 WHERE EXISTS (SELECT 1 FROM song_records c WHERE c.title = v.song AND c.artist_name = v.artist)
 """
 JOIN_ANTI_SQL = f"""
-SELECT * FROM ({profile.VALID_SQL}) v
+SELECT {_VALID_COLUMNS} FROM ({profile.VALID_SQL}) v
 WHERE NOT EXISTS (SELECT 1 FROM song_records c WHERE c.title = v.song AND c.artist_name = v.artist)
 """
 SORT_ASC_SQL = "SELECT DISTINCT artist_id, artist_name FROM song_records"
