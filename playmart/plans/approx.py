@@ -1,7 +1,7 @@
 """Approximate figures and sampling for very large logs.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge partially on each executor, so no shuffle carries the distinct values
+Distinct counts use HLL sketches (``hll_sketch_agg``), which merge partially
+on each executor, so no shuffle carries the distinct values
 themselves. Quantiles use Spark's mergeable percentile summaries. Multi-column
 keys are hashed with xxhash64 first, which treats NULL as a value.
 """
@@ -18,11 +18,15 @@ from playmart.plans import profile
 from playmart.plans.star import plays
 from playmart.sources import tables
 
-# Relative standard deviation of the distinct-count sketches. 0.003 gives
-# 2^18 registers (about 200 KB per group): small counts rarely collide in a
-# register, and a 5% error bound is over ten standard deviations away. The
-# groups here are few (days, four metrics), so the sketch size is affordable.
-DISTINCT_RSD = 0.003
+# log2 of the HLL sketch size: 2^14 buckets give a relative standard error
+# of about 0.8%, so a 5% bound is six standard deviations away. Small
+# cardinalities are held as exact coupon lists, so they are counted exactly.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: F.Column | str) -> F.Column:
+    """Distinct-count estimate from a mergeable HLL sketch (NULLs ignored)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
 # Percentile accuracy: the rank error is at most 1/accuracy of the population.
 PERCENTILE_ACCURACY = 10_000
 SESSION_QUANTILES = (0.5, 0.9, 0.99)
@@ -36,7 +40,7 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = plays(_log(spark, tables_dir)).where(known_user())
     return staged.groupBy(utc_date("start_time").alias("date")).agg(
-        F.approx_count_distinct("userId", DISTINCT_RSD).alias("listeners"),
+        approx_distinct("userId").alias("listeners"),
         F.count(F.lit(1)).alias("plays"),
     )
 
@@ -48,7 +52,7 @@ def approx_profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = log.where(is_play() & all_present("ts", "userId", "level"))
 
     def metric(name: str, df: DataFrame, value: F.Column) -> DataFrame:
-        return df.agg(F.lit(name).alias("metric"), F.approx_count_distinct(value, DISTINCT_RSD).alias("n"))
+        return df.agg(F.lit(name).alias("metric"), approx_distinct(value).alias("n"))
 
     # Distinct times do not depend on which row is kept per (ts, userId), so
     # they need no deduplication; identities are read from the kept rows.

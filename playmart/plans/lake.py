@@ -23,29 +23,24 @@ from playmart.plans import star
 from playmart.plans.star import (
     build_artists, build_songplays, build_songs, build_time, build_users, plays,
 )
-from playmart.schemas import ARTISTS, LAKE_TABLES, SONGPLAYS, SONGS, TIME, USERS, LakeTable
+from playmart.schemas import ARTISTS, LAKE_TABLES, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources import lake, tables
 
-CATALOG_TABLES = (SONGS, ARTISTS)
-ACTIVITY_TABLES = (USERS, TIME, SONGPLAYS)
 
 
-def _counts(spark: SparkSession, lake_root: str, written: tuple[LakeTable, ...]) -> DataFrame:
-    out = None
-    for table in written:
-        one = lake.count_table(spark, lake_root, table)
-        out = one if out is None else out.unionByName(one)
-    return out
+def _report(spark: SparkSession, written: dict[str, int]) -> DataFrame:
+    """(table_name, n_rows) for the rows each write reported."""
+    return spark.createDataFrame(list(written.items()), "table_name string, n_rows bigint")
 
 
 # ------------------------------------------------------------------ loads
 
 def load_catalog(catalog: DataFrame, lake_root: str, cap: int = 0) -> DataFrame:
     """Write ``songs`` (by year, artist_id) and ``artists``; returns rows written."""
-    spark = catalog.sparkSession
-    lake.write_table(build_songs(catalog), lake_root, SONGS, cap=cap)
-    lake.write_table(build_artists(catalog), lake_root, ARTISTS, cap=cap)
-    return _counts(spark, lake_root, CATALOG_TABLES)
+    return _report(catalog.sparkSession, {
+        "songs": lake.write_table(build_songs(catalog), lake_root, SONGS, cap=cap),
+        "artists": lake.write_table(build_artists(catalog), lake_root, ARTISTS, cap=cap),
+    })
 
 
 def load_activity(
@@ -62,29 +57,25 @@ def load_activity(
         "location", "userAgent", "song", "artist", "ts", "start_time",
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lake.write_table(build_users(staged), lake_root, USERS, cap=cap)
-        lake.write_table(build_time(staged), lake_root, TIME, cap=cap)
-        lake.write_table(build_songplays(staged, songs, artists), lake_root, SONGPLAYS, cap=cap)
+        written = {
+            "users": lake.write_table(build_users(staged), lake_root, USERS, cap=cap),
+            "time": lake.write_table(build_time(staged), lake_root, TIME, cap=cap),
+            "songplays": lake.write_table(build_songplays(staged, songs, artists), lake_root, SONGPLAYS, cap=cap),
+        }
     finally:
         staged.unpersist()
-    return _counts(spark, lake_root, ACTIVITY_TABLES)
+    return _report(spark, written)
 
 
 def full_refresh(catalog: DataFrame, log: DataFrame, lake_root: str, cap: int = 0) -> DataFrame:
     """Rebuild all five tables. Both inputs are resolved (DataFrames built,
     files listed) before any output is replaced. The fact looks songs and
-    artists up in the tables just written (read back, not recomputed)."""
-    spark = catalog.sparkSession
-    load_catalog(catalog, lake_root, cap=0 if cap <= 0 else cap)
-    if cap > 0:
-        # A capped write holds only some dimension rows; the fact still uses
-        # the full dimensions, as the uncapped job would.
-        songs, artists = build_songs(catalog), build_artists(catalog)
-    else:
-        songs = lake.read_table(spark, lake_root, SONGS)
-        artists = lake.read_table(spark, lake_root, ARTISTS)
-    load_activity(log, lake_root, songs, artists, cap=cap)
-    return _counts(spark, lake_root, CATALOG_TABLES + ACTIVITY_TABLES)
+    artists up in the same deduplicated dimensions that were written, so a
+    capped write still resolves every play."""
+    songs, artists = build_songs(catalog), build_artists(catalog)
+    counts = load_catalog(catalog, lake_root, cap=cap).collect()
+    counts += load_activity(log, lake_root, songs, artists, cap=cap).collect()
+    return _report(catalog.sparkSession, {r["table_name"]: r["n_rows"] for r in counts})
 
 
 def row_counts(catalog: DataFrame, log: DataFrame) -> DataFrame:
