@@ -59,6 +59,9 @@ class LakeTable:
     schema: T.StructType
     grain: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    # "hash": one writer per folder, for many small folders;
+    # "rebalance": folders split into evenly sized files, for few large ones.
+    clustering: str = "rebalance"
 
     @property
     def columns(self) -> list[str]:
@@ -78,6 +81,7 @@ SONGS = LakeTable(
     ),
     grain=("song_id",),
     partition_by=("year", "artist_id"),
+    clustering="hash",
 )
 
 ARTISTS = LakeTable(

@@ -21,13 +21,16 @@ def table_dir(lake_root: str, table: LakeTable) -> str:
 def lay_out(df: DataFrame, table: LakeTable) -> DataFrame:
     """Cluster rows by the table's partition columns before writing.
 
-    A plain ``repartition(year, month)`` would send a whole month to one task.
-    The rebalance hint hashes on the partition columns and then lets adaptive
-    execution split oversized partitions into advisory-size pieces, so each
-    folder gets few files and no task holds a hot partition alone.
+    ``songs`` has many small folders (one per year and artist): hashing on
+    the partition columns gives each folder exactly one writer and one file.
+    ``time`` and ``songplays`` have a few large folders (months): a plain
+    hash would send a whole month to one task, so the rebalance hint lets
+    adaptive execution split them into advisory-size files.
     """
     if not table.partition_by:
         return df
+    if table.clustering == "hash":
+        return df.repartition(*table.partition_by)
     return df.hint("rebalance", *table.partition_by)
 
 
