@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.session import fresh_dir
 from playmart.sources.tables import read_table
@@ -22,3 +23,13 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_or_shuffled(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df``, written, with a broadcast hint only if it has at most ``max_rows`` narrow rows.
+
+    Spares the corpus a shuffle in joins with few rows; with more, the join
+    shuffles both sides. The result is the same.
+    """
+    table = written(df, "join-side")
+    return F.broadcast(table) if table.count() <= max_rows else table
