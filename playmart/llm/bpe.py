@@ -38,6 +38,8 @@ WORDS = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 
+WORDS_AT_ONCE = 10_000
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -59,6 +61,15 @@ def _split_by_tokenizer(tokenizer: Tokenizer, special: list[str], text: str) ->
     return words
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of every word; a slice at a time, as the tokenizer's results are much larger than the ids."""
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        found = tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([e.ids for e in found], parts[0].type))
+    return pa.concat_arrays(parts)
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, ids) for every row; ids are those of the tokenizer without added special tokens."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -87,8 +98,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 end += len(own)
                 flat.append(pa.array(own, flat[0].type))
             table = pa.concat_arrays(flat).dictionary_encode()
-            distinct = [e.ids for e in tokenizer.encode_batch_fast(table.dictionary.to_pylist(), add_special_tokens=False)]
-            ids = pa.array(distinct, pa.list_(pa.int32())).take(table.indices)
+            ids = _encode_words(tokenizer, table.dictionary).take(table.indices)
             bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]) if len(ids) else np.zeros(1, np.int64)
             joined = ids.flatten()
             if len(flat) > 1:  # those rows' words stand at the end; bring all into row order

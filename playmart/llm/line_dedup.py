@@ -36,6 +36,7 @@ BANDS = 12
 BAND_VALUES = 5
 SIMILARITY = 0.8
 CHARS_AT_ONCE = 1_000_000
+SMALL_BLOCK = 12
 EMPTY = np.uint32(0xFFFFFFFF)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,37 +129,70 @@ def line_signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(signed, schema)
 
 
-def similar_lines(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
-    """Links (i, j) that connect all lines whose shingle sets reach the similarity.
+class ShingleSets:
+    """The shingle sets of some lines, as sorted numbers of (line, shingle)."""
+
+    def __init__(self, lines: list[str]):
+        hashes, owner = shingle_hashes(lines)
+        shingles, number = np.unique(hashes, return_inverse=True)
+        self.span = max(len(shingles), 1)
+        self.members = np.unique(owner * self.span + number)
+        self.sizes = np.bincount(self.members // self.span, minlength=len(lines))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def similar(self, left: np.ndarray, right: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+        """Whether the Jaccard similarity of lines left[i] and right[i] is high enough."""
+        out = np.zeros(len(left), bool)
+        a, b = self.sizes[left], self.sizes[right]
+        possible = np.flatnonzero((a > 0) & (np.minimum(a, b) >= similarity * np.maximum(a, b)))
+        done = 0
+        for end in np.searchsorted(np.cumsum(a[possible]), np.arange(CHARS_AT_ONCE, a[possible].sum() + CHARS_AT_ONCE, CHARS_AT_ONCE), "right"):
+            pairs = possible[done : max(end, done + 1)]
+            done += len(pairs)
+            size = a[pairs]
+            pair = np.repeat(np.arange(len(pairs)), size)
+            mine = self.members[np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size) + self.starts[left[pairs]][pair]]
+            wanted = mine % self.span + right[pairs][pair] * self.span
+            found = np.minimum(np.searchsorted(self.members, wanted), len(self.members) - 1)
+            common = np.bincount(pair[self.members[found] == wanted], minlength=len(pairs))
+            out[pairs] = common >= similarity * (size + b[pairs] - common)
+        return out
+
+
+def similar_lines(sets: ShingleSets, start: int, end: int) -> tuple[list[int], list[int]]:
+    """Links that connect all similar lines of a large block.
 
     Each line reached is compared with all lines not reached yet, so the work
     ends early when all are alike and no link is missed when they aren't.
     """
-    hashes, owner = shingle_hashes(lines)
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    first = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])]) if len(hashes) else np.zeros(0, bool)
-    hashes, owner = hashes[first], owner[first]
-    sizes = np.bincount(owner, minlength=len(lines))
-    ends = np.cumsum(sizes)
-    waiting = np.ones(len(lines), bool)
-    links = []
-    for seed in range(len(lines)):
-        reached = [seed] if waiting[seed] else []
-        waiting[seed] = False
-        while reached and waiting.any():
+    waiting = np.arange(start, end)
+    left, right = [], []
+    while len(waiting):
+        reached, waiting = [int(waiting[0])], waiting[1:]
+        while reached and len(waiting):
             one = reached.pop()
-            rest = waiting[owner]
-            mine = hashes[ends[one] - sizes[one] : ends[one]]
-            if not len(mine):
-                continue
-            found = np.minimum(np.searchsorted(mine, hashes[rest]), len(mine) - 1)
-            common = np.bincount(owner[rest][mine[found] == hashes[rest]], minlength=len(lines))
-            near = np.flatnonzero(waiting & (common > 0) & (common >= similarity * (sizes + sizes[one] - common)))
-            links += [(one, int(n)) for n in near]
-            waiting[near] = False
-            reached += near.tolist()
-    return links
+            near = sets.similar(np.full(len(waiting), one), waiting)
+            found = waiting[near].tolist()
+            waiting = waiting[~near]
+            left += [one] * len(found)
+            right += found
+            reached += found
+    return left, right
+
+
+def similar_in_blocks(lines: list[str], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between similar lines of a block; block i holds the lines from bounds[i] to bounds[i + 1]."""
+    sets, sizes = ShingleSets(lines), np.diff(bounds)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for size in np.unique(sizes[sizes <= SMALL_BLOCK]):
+        starts = bounds[:-1][sizes == size][:, None]
+        a, b = np.triu_indices(size, 1)
+        left.append((starts + a).ravel())
+        right.append((starts + b).ravel())
+    a, b = np.concatenate(left), np.concatenate(right)
+    near = sets.similar(a, b)
+    links = [(a[near], b[near])] + [similar_lines(sets, int(bounds[i]), int(bounds[i + 1])) for i in np.flatnonzero(sizes > SMALL_BLOCK)]
+    return np.concatenate([x[0] for x in links]).astype(np.int64), np.concatenate([x[1] for x in links]).astype(np.int64)
 
 
 def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,13 +209,9 @@ def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     def compared(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by("block")
         block = group["block"].to_numpy()
-        bounds = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) if len(block) else []
-        left, right = [], []
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            for i, j in similar_lines([plain(t or "") for t in group["text"][int(a) : int(b)].to_pylist()]):
-                left.append(int(a) + i)
-                right.append(int(a) + j)
-        return pa.table({"a": group["first"].take(pa.array(left, pa.int64())), "b": group["first"].take(pa.array(right, pa.int64()))})
+        bounds = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) 
+        left, right = similar_in_blocks([plain(t or "") for t in group["text"].to_pylist()], bounds)
+        return pa.table({"a": group["first"].take(pa.array(left)), "b": group["first"].take(pa.array(right))})
 
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
     together = candidates.join(texts, "first").withColumn("task", task_of("block", candidates.count()))
