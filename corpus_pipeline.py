@@ -37,8 +37,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """(doc_id, ids, text): token ids, with the text decoded from them."""
-    path = bpe.tokenizer_file()
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.encode_and_decode(docs, bpe.tokenizer_file())
 
 
 STAGES = [

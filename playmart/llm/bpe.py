@@ -21,7 +21,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ WORDS = (
 )
 
 WORDS_AT_ONCE = 10_000
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -70,20 +71,27 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, ids) for every row; ids are those of the tokenizer without added special tokens."""
+def _definition(tokenizer_path: str) -> str:
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
-    special = _special_tokens(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+        return file.read()
+
+
+def split_words(docs: DataFrame, special: list[str]) -> DataFrame:
+    """(doc_id, words, text): the words of every row, or its text where the tokenizer has to split it."""
     text = F.coalesce("text", F.lit(""))
     unusual = text.rlike("|".join([r"\p{Cn}", *(r"\Q" + t + r"\E" for t in special)]))
-    split = docs.select(
+    return docs.select(
         "doc_id",
         F.when(~unusual, F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))).alias("words"),
         F.when(unusual, text).alias("text"),
     )
 
+
+def _encoder(spark: SparkSession, definition: str) -> Step:
+    """From batches of (doc_id, words, text) to (doc_id, ids)."""
+    special = _special_tokens(definition)
+    shared = spark.sparkContext.broadcast(definition)
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(shared.value)
         for batch in batches:
@@ -108,7 +116,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, joined)], ["doc_id", "ids"])
 
-    return split.mapInArrow(encoded, T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return encoded
 
 
 def _pieces(definition: str) -> list[bytes]:
@@ -122,14 +130,9 @@ def _pieces(definition: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the ``text`` of the ids; special tokens are kept.
-
-    Bytes that are no valid UTF-8 become replacement characters. The table
-    from id to piece is as large as the vocabulary, so every task gets it whole.
-    """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        shared = encoded.sparkSession.sparkContext.broadcast(_pieces(file.read()))
+def _decoder(spark: SparkSession, definition: str) -> Step:
+    """Adds the text of the ids. The table from id to piece is as large as the vocabulary, so every task gets it whole."""
+    shared = spark.sparkContext.broadcast(_pieces(definition))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.large_binary())
@@ -143,26 +146,56 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(begins, ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return encoded.mapInArrow(decoded, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
+    return decoded
+
+
+IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
+TEXT = T.StructField("text", T.StringType())
 
 
-def digests(decoded: DataFrame) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(doc_id, ids) for every row; ids are those of the tokenizer without added special tokens."""
+    definition = _definition(tokenizer_path)
+    split = split_words(docs, _special_tokens(definition))
+    return split.mapInArrow(_encoder(docs.sparkSession, definition), T.StructType([docs.schema["doc_id"], IDS]))
+
+
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encoded`` (doc_id, ids) with the ``text`` of the ids; special tokens are kept.
+
+    Bytes that are no valid UTF-8 become replacement characters.
+    """
+    step = _decoder(encoded.sparkSession, _definition(tokenizer_path))
+    return encoded.select("doc_id", "ids").mapInArrow(step, T.StructType([encoded.schema["doc_id"], IDS, TEXT]))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, then: Step | None = None, fields: tuple = (IDS, TEXT)) -> DataFrame:
+    """(doc_id, ids, text) for every row, the text being that of the ids.
+
+    Both steps run in one Python process a task. ``then`` may turn the batches
+    into others, of ``doc_id`` and ``fields``, before they leave it.
+    """
+    definition = _definition(tokenizer_path)
+    encoder, decoder = _encoder(docs.sparkSession, definition), _decoder(docs.sparkSession, definition)
+    steps = (lambda batches: then(decoder(encoder(batches)))) if then else (lambda batches: decoder(encoder(batches)))
+    return split_words(docs, _special_tokens(definition)).mapInArrow(steps, T.StructType([docs.schema["doc_id"], *fields]))
+
+
+def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256); ids are hashed as little-endian 32-bit numbers."""
+    for batch in batches:
+        counts = batch["ids"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(counts)
+        flat = batch["ids"].flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        ids = [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends - counts, ends)]
+        texts = [hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), pa.array(ids, pa.string()), pa.array(texts, pa.string())], DIGESTS)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            ends = np.cumsum(counts)
-            flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            sums = [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends - counts, ends)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), pa.array(sums), batch["decoded_sha256"]], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    schema = T.StructType([decoded.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
-    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256")).mapInArrow(hashed, schema)
+DIGESTS = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    path = tokenizer_file()
-    return digests(decode(encode(documents(spark, tables_dir), path), path))
+    fields = (T.StructField(DIGESTS[1], T.LongType()), *(T.StructField(name, T.StringType()) for name in DIGESTS[2:]))
+    return encode_and_decode(documents(spark, tables_dir), tokenizer_file(), digests, fields)

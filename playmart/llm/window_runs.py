@@ -113,9 +113,9 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
 def repeated_stretches(docs: DataFrame, units: Units) -> DataFrame:
     """(of, stretches): for each document's key the stretches (first, windows) of repeated windows."""
     keyed = docs.select(document_key().alias("doc"), "text").where("text IS NOT NULL")
-    runs = _runs(keyed, units).repartition("minimiser")
+    runs = written(_runs(keyed, units), "window-runs")
     shared = runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n"), (F.min("run") != F.max("run")).alias("differ")).where("n > 1")
-    alive = written(runs.join(shared, "minimiser").drop("n"), "window-runs")
+    alive = written(runs.join(shared, "minimiser").drop("n"), "shared-window-runs")
     distinct = alive.groupBy("minimiser", "run").agg(
         F.count(F.lit(1)).alias("copies"), F.max("differ").alias("differ"), F.min(F.struct("doc", "first", "windows")).alias("at")
     )
