@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from playmart.llm.storage import documents
+from playmart.llm.storage import bound_batches, documents
 
 WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
@@ -78,6 +78,7 @@ def _definition(tokenizer_path: str) -> str:
 
 def split_words(docs: DataFrame, special: list[str]) -> DataFrame:
     """(doc_id, words, text): the words of every row, or its text where the tokenizer has to split it."""
+    bound_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     unusual = text.rlike("|".join([r"\p{Cn}", *(r"\Q" + t + r"\E" for t in special)]))
     return docs.select(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import pair_blocks, task_of
-from playmart.llm.storage import documents, small_or_shuffled, written
+from playmart.llm.storage import bound_batches, documents, small_or_shuffled, written
 from playmart.operators.components import component_labels
 
 SHINGLE_CHARS = 8
@@ -36,7 +36,7 @@ BANDS = 12
 BAND_VALUES = 5
 SIMILARITY = 0.8
 CHARS_AT_ONCE = 1_000_000
-SMALL_BLOCK = 12
+LINES_PER_BLOCK = 2000
 EMPTY = np.uint32(0xFFFFFFFF)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,73 +126,34 @@ def line_signatures(docs: DataFrame) -> DataFrame:
     schema = T.StructType([
         T.StructField("line", T.BinaryType()), docs.schema["doc_id"], T.StructField("pos", T.IntegerType()), T.StructField("bands", T.ArrayType(T.LongType())),
     ])
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(signed, schema)
 
 
-class ShingleSets:
-    """The shingle sets of some lines, as sorted numbers of (line, shingle)."""
-
-    def __init__(self, lines: list[str]):
-        hashes, owner = shingle_hashes(lines)
-        shingles, number = np.unique(hashes, return_inverse=True)
-        self.span = max(len(shingles), 1)
-        self.members = np.unique(owner * self.span + number)
-        self.sizes = np.bincount(self.members // self.span, minlength=len(lines))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def similar(self, left: np.ndarray, right: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-        """Whether the Jaccard similarity of lines left[i] and right[i] is high enough."""
-        out = np.zeros(len(left), bool)
-        a, b = self.sizes[left], self.sizes[right]
-        possible = np.flatnonzero((a > 0) & (np.minimum(a, b) >= similarity * np.maximum(a, b)))
-        done = 0
-        for end in np.searchsorted(np.cumsum(a[possible]), np.arange(CHARS_AT_ONCE, a[possible].sum() + CHARS_AT_ONCE, CHARS_AT_ONCE), "right"):
-            pairs = possible[done : max(end, done + 1)]
-            done += len(pairs)
-            size = a[pairs]
-            pair = np.repeat(np.arange(len(pairs)), size)
-            mine = self.members[np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size) + self.starts[left[pairs]][pair]]
-            wanted = mine % self.span + right[pairs][pair] * self.span
-            found = np.minimum(np.searchsorted(self.members, wanted), len(self.members) - 1)
-            common = np.bincount(pair[self.members[found] == wanted], minlength=len(pairs))
-            out[pairs] = common >= similarity * (size + b[pairs] - common)
-        return out
-
-
-def similar_lines(sets: ShingleSets, start: int, end: int) -> tuple[list[int], list[int]]:
-    """Links that connect all similar lines of a large block.
+def similar_lines(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links (i, j) that connect all lines whose shingle sets reach the similarity.
 
     Each line reached is compared with all lines not reached yet, so the work
     ends early when all are alike and no link is missed when they aren't.
     """
-    waiting = np.arange(start, end)
-    left, right = [], []
-    while len(waiting):
-        reached, waiting = [int(waiting[0])], waiting[1:]
-        while reached and len(waiting):
+    sets = [{x[a : a + SHINGLE_CHARS] for a in range(len(x) - SHINGLE_CHARS + 1)} for x in lines]
+    waiting = [i for i, s in enumerate(sets) if s]
+    links = []
+    while waiting:
+        reached = [waiting.pop()]
+        while reached and waiting:
             one = reached.pop()
-            near = sets.similar(np.full(len(waiting), one), waiting)
-            found = waiting[near].tolist()
-            waiting = waiting[~near]
-            left += [one] * len(found)
-            right += found
-            reached += found
-    return left, right
-
-
-def similar_in_blocks(lines: list[str], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links between similar lines of a block; block i holds the lines from bounds[i] to bounds[i + 1]."""
-    sets, sizes = ShingleSets(lines), np.diff(bounds)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for size in np.unique(sizes[sizes <= SMALL_BLOCK]):
-        starts = bounds[:-1][sizes == size][:, None]
-        a, b = np.triu_indices(size, 1)
-        left.append((starts + a).ravel())
-        right.append((starts + b).ravel())
-    a, b = np.concatenate(left), np.concatenate(right)
-    near = sets.similar(a, b)
-    links = [(a[near], b[near])] + [similar_lines(sets, int(bounds[i]), int(bounds[i + 1])) for i in np.flatnonzero(sizes > SMALL_BLOCK)]
-    return np.concatenate([x[0] for x in links]).astype(np.int64), np.concatenate([x[1] for x in links]).astype(np.int64)
+            mine, apart = sets[one], []
+            for other in waiting:
+                least, most = sorted((len(mine), len(sets[other])))
+                common = len(mine & sets[other]) if least >= similarity * most else 0
+                if common and common >= similarity * (least + most - common):
+                    links.append((one, other))
+                    reached.append(other)
+                else:
+                    apart.append(other)
+            waiting = apart
+    return links
 
 
 def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -210,7 +171,12 @@ def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
         group = group.combine_chunks().sort_by("block")
         block = group["block"].to_numpy()
         bounds = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) 
-        left, right = similar_in_blocks([plain(t or "") for t in group["text"].to_pylist()], bounds)
+        links = [
+            (a + i, a + j)
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())
+            for i, j in similar_lines([plain(t or "") for t in group["text"][a:b].to_pylist()])
+        ]
+        left, right = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": group["first"].take(pa.array(left)), "b": group["first"].take(pa.array(right))})
 
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
@@ -224,7 +190,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "pos")
     distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
     banded = distinct.select("first", F.explode("bands").alias("band"))
-    candidates = written(pair_blocks(banded, "band", "first").select(F.xxhash64("block").alias("block"), "first"), "line-candidates")
+    candidates = written(pair_blocks(banded, "band", "first", LINES_PER_BLOCK).select(F.xxhash64("block").alias("block"), "first"), "line-candidates")
     components = component_labels(_verified(candidates, docs), "a", "b", "keep")
     known = distinct.select("line", "first", "n").join(components, F.col("first") == F.col("node"), "left")
     kept = known.where("n > 1 OR keep != first").select("line", F.coalesce("keep", "first").alias("keep"))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import link, pair_blocks
-from playmart.llm.storage import documents, small_or_shuffled, written
+from playmart.llm.storage import bound_batches, documents, small_or_shuffled, written
 from playmart.operators.components import component_labels
 
 SHINGLE_WORDS = 4
@@ -68,6 +68,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(made, T.StructType([docs.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
 
 

@@ -25,6 +25,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let a batch of texts that goes to Python hold fewer rows than Spark's default, as texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def small_or_shuffled(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """``df``, written, with a broadcast hint only if it has at most ``max_rows`` narrow rows.
 

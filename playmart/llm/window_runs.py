@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.blocks import pair_blocks, task_of
-from playmart.llm.storage import small_or_shuffled, written
+from playmart.llm.storage import bound_batches, small_or_shuffled, written
 
 PLACE_BITS = 24
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
@@ -107,6 +107,7 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["minimiser", "run", "doc", "first", "windows"])
 
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(cut, "minimiser long, run long, doc long, first long, windows long")
 
 
