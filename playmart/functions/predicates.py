@@ -26,11 +26,16 @@ def all_present(*cols: str) -> Column:
     return cond
 
 
+def stripped(col: str) -> Column:
+    """The text without white space of any kind (tabs, no-break spaces and so on) at its ends."""
+    return F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
+
+
 def is_blank(col: str) -> Column:
     """A string that is empty after trimming white space."""
-    return F.trim(F.col(col)) == ""
+    return stripped(col) == ""
 
 
 def normal_form(col: str) -> Column:
     """Trimmed and lower-cased, for spotting spelling variants."""
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(stripped(col))

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKET_SECONDS = 60
 
 
@@ -31,8 +33,12 @@ def dense_ids(
     """Add ``id_col`` = 1..N in order (time_col, *tie_cols), NULLs last.
 
     ``time_col`` must be a non-NULL timestamp; ties are ordered by
-    ``tie_cols`` ascending with NULLs last.
+    ``tie_cols`` ascending with NULLs last. The rows are needed twice, for the
+    bucket sizes and for the numbering, so they are computed once and kept in
+    the shared checkpoint folder.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     width = int(bucket_seconds) * 1_000_000
     bucketed = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)))
     order = [F.col(time_col).asc()] + [F.col(c).asc_nulls_last() for c in tie_cols]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 6 * 3600 * 1000
+# For work on every raw event: a heavy user's rows within ten minutes stay few.
+FINE_BUCKET_MS = 10 * 60 * 1000
 
 
 def assign_sessions(
@@ -74,7 +76,7 @@ def previous_values(
     ts_ms: str,
     tie_cols: list[str],
     value_cols: list[str],
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int = FINE_BUCKET_MS,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + v`` for each value column: its value on the previous row.

@@ -24,10 +24,13 @@ from playmart.plans.star import (
     build_artists, build_songplays, build_songs, build_time, build_users, plays,
 )
 from playmart.schemas import ARTISTS, LAKE_TABLES, SONGPLAYS, SONGS, TIME, USERS
-from playmart.sources import lake, tables
+from playmart.sources import json_files, lake, tables
 
 
 
+LAST_PLAYS = "user_last_plays"
+
+
 def _report(spark: SparkSession, written: dict[str, int]) -> DataFrame:
     """(table_name, n_rows) for the rows each write reported."""
     return spark.createDataFrame(list(written.items()), "table_name string, n_rows bigint")
@@ -43,6 +46,11 @@ def load_catalog(catalog: DataFrame, lake_root: str, cap: int = 0) -> DataFrame:
     })
 
 
+def last_plays(staged: DataFrame) -> DataFrame:
+    """(user_id, last_ts): when each user last played, kept beside ``users`` so that late lines can't win over newer ones."""
+    return staged.groupBy(F.col("userId").alias("user_id")).agg(F.max("ts").alias("last_ts"))
+
+
 def load_activity(
     log: DataFrame, lake_root: str, songs: DataFrame, artists: DataFrame, cap: int = 0
 ) -> DataFrame:
@@ -62,6 +70,7 @@ def load_activity(
             "time": lake.write_table(build_time(staged), lake_root, TIME, cap=cap),
             "songplays": lake.write_table(build_songplays(staged, songs, artists), lake_root, SONGPLAYS, cap=cap),
         }
+        last_plays(staged).write.mode("overwrite").parquet(f"{lake_root}/{LAST_PLAYS}")
     finally:
         staged.unpersist()
     return _report(spark, written)
@@ -97,6 +106,12 @@ def row_counts(catalog: DataFrame, log: DataFrame) -> DataFrame:
     return out
 
 
+def refresh_from_json(spark: SparkSession, song_root: str, log_root: str, lake_root: str) -> DataFrame:
+    """Rebuild all five tables from the JSON song files and log files under two folders; rows per table."""
+    session.prepare(spark)
+    return full_refresh(json_files.song_records(spark, song_root), json_files.log_events(spark, log_root), lake_root)
+
+
 # ------------------------------------------------------- incremental load
 
 def _log_before(log: DataFrame, day: dt.date) -> DataFrame:
@@ -152,21 +167,28 @@ def append_day(
     new_time = build_time(staged).join(old_time.select("start_time"), "start_time", "left_anti")
     lake.write_table(new_time, lake_root, TIME, mode="append")
 
-    upsert_users(build_users(staged), lake_root, staging)
+    upsert_users(staged, lake_root, staging)
     return appended.select(
         "start_time", "user_id", "session_id", "level", "song_id", "artist_id",
         "location", "user_agent", "year", "month",
     )
 
 
-def upsert_users(day_users: DataFrame, lake_root: str, staging_root: str) -> None:
-    """Replace the users rows of users seen in ``day_users``; keep the others."""
-    spark = day_users.sparkSession
-    old = lake.read_table(spark, lake_root, USERS)
-    merged = day_users.unionByName(old.join(day_users.select("user_id"), "user_id", "left_anti"))
-    # The target cannot be overwritten while it is being read: stage first.
-    lake.write_table(merged, staging_root, USERS, mode="overwrite")
+def upsert_users(staged: DataFrame, lake_root: str, staging_root: str) -> None:
+    """Give the users seen in ``staged`` the attributes of these plays, unless the lake knows a later play."""
+    spark = staged.sparkSession
+    known = lake.read_if_written(spark, f"{lake_root}/{LAST_PLAYS}", "user_id string, last_ts bigint")
+    seen = last_plays(staged)
+    later = known.select(F.col("user_id").alias("_user"), F.col("last_ts").alias("_known"))
+    winners = seen.join(later, F.col("user_id").eqNullSafe(F.col("_user")), "left").where("_known IS NULL OR last_ts >= _known")
+    winners = winners.select(F.col("user_id").alias("_winner"))
+    new = build_users(staged).join(winners, F.col("user_id").eqNullSafe(F.col("_winner")), "left_semi")
+    old = lake.read_table(spark, lake_root, USERS).join(winners, F.col("user_id").eqNullSafe(F.col("_winner")), "left_anti")
+    # The targets can't be overwritten while they are being read: stage first.
+    lake.write_table(new.unionByName(old), staging_root, USERS, mode="overwrite")
+    known.unionByName(seen).groupBy("user_id").agg(F.max("last_ts").alias("last_ts")).write.parquet(f"{staging_root}/{LAST_PLAYS}")
     lake.write_table(lake.read_table(spark, staging_root, USERS), lake_root, USERS)
+    spark.read.parquet(f"{staging_root}/{LAST_PLAYS}").write.mode("overwrite").parquet(f"{lake_root}/{LAST_PLAYS}")
 
 
 # ---------------------------------------------------------- restart load
@@ -212,6 +234,7 @@ def resume_load(
         )
     lake.write_table(build_users(plays(log)), staging, USERS, mode="error")
     lake.write_table(lake.read_table(spark, staging, USERS), lake_root, USERS)
+    last_plays(plays(log)).write.mode("overwrite").parquet(f"{lake_root}/{LAST_PLAYS}")
 
     now = F.current_timestamp()
     attempts = ledger.groupBy("source_file").agg(F.max("attempt").alias("_a"))
@@ -223,7 +246,11 @@ def resume_load(
         now.alias("started_at"),
         now.alias("finished_at"),
     )
-    ledger.unionByName(new_entries).write.mode("overwrite").parquet(f"{lake_root}/load_ledger")
+    # Only rows that the lake's own ledger lacks are added; nothing in it is replaced.
+    path = f"{lake_root}/load_ledger"
+    entries = ledger.unionByName(new_entries)
+    known = lake.read_if_written(spark, path, ledger.schema).select("source_file", "attempt")
+    entries.join(known, ["source_file", "attempt"], "left_anti").select(*ledger.columns).write.mode("append").parquet(path)
     return processed
 
 
@@ -278,6 +305,14 @@ def lake_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_refresh(catalog, log, session.fresh_dir(spark, "lake"))
 
 
+def json_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw log lines that a JSON load would lose or damage, written apart from the lake."""
+    session.prepare(spark)
+    path = f"{session.fresh_dir(spark, 'rejects')}/log_lines"
+    json_files.rejected_lines(tables.read_table(spark, tables_dir, "raw_log_lines")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def lake_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog, log = _inputs(spark, tables_dir)
     return row_counts(catalog, log)

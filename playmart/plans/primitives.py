@@ -98,10 +98,14 @@ def filter_having(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ joins
 
 def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plays joined to every songs row with the reported title."""
+    """Plays joined to the song with the reported title.
+
+    Common titles are shared by many songs; the least song ID stands for them,
+    so the join never returns more rows than there are plays.
+    """
     catalog, log = _catalog(spark, tables_dir), _log(spark, tables_dir)
     staged = star.stage_plays(log)
-    songs = star.build_songs(catalog).select("song_id", "title")
+    songs = least_id_by(star.build_songs(catalog), "title", "song_id")
     return staged.join(songs, staged["song"] == songs["title"], "inner")
 
 
@@ -225,13 +229,16 @@ def repartition_by_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cache_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users and time counted from one shared, persisted scan of the plays.
 
-    The staged plays stay persisted (memory, spilling to disk) for the
-    caller, who unpersists them when done with the returned frame.
+    The cache is released once both counts are known.
     """
     staged = star.stage_plays(_log(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     users = star.build_users(staged).agg(F.lit("users").alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
     time = star.build_time(staged).agg(F.lit("time").alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
-    return users.unionByName(time)
+    try:
+        counts = users.unionByName(time).collect()
+    finally:
+        staged.unpersist()
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
 # ------------------------------------------------------------ SQL oracles

@@ -10,7 +10,7 @@ hit song reaches the join as one row per group rather than one per play.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart import session
@@ -204,6 +204,23 @@ def new_listeners_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.groupBy(utc_date("first_play").alias("date")).agg(_count().alias("new_listeners"))
 
 
+def listener_churn_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: listeners active in it, and how many of them play nothing in the four weeks after.
+
+    Reduced to one row per listener and active week first; the next active
+    week then tells whether the listener came back. Weeks whose four weeks
+    aren't over have no churn yet.
+    """
+    staged = plays(_log(spark, tables_dir)).where(known_user())
+    weeks = staged.select("userId", "start_time", week_monday("start_time").alias("week")).groupBy("userId", "week").agg(F.max("start_time").alias("last"))
+    following = F.lead("week").over(Window.partitionBy("userId").orderBy("week"))
+    gone = F.coalesce(F.datediff("next", "week") > 28, F.lit(True))
+    counts = weeks.withColumn("next", following).groupBy("week").agg(_count().alias("active"), F.count_if(gone).alias("gone"))
+    latest = F.to_date(F.lit(weeks.agg(F.max("last")).first()[0]))
+    churned = F.when(latest >= F.date_add("week", 35), F.col("gone"))
+    return counts.select("week", "active", churned.alias("churned"), (churned / F.col("active")).alias("churn_share"))
+
+
 def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort (week of first play) and later week: members active that week."""
     staged = plays(_log(spark, tables_dir)).where(known_user())
@@ -478,3 +495,17 @@ SELECT userId, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(m
        sum(events) AS events, sum(plays) AS plays
 FROM s GROUP BY userId, sid
 """
+
+CHURN_SQL = """
+WITH p AS (
+  SELECT DISTINCT userId, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM listen_events
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND userId IS NOT NULL AND userId <> ''),
+w AS (SELECT DISTINCT userId, CAST(date_trunc('week', day) AS DATE) AS week FROM p),
+c AS (
+  SELECT week, count(*) AS active, count(*) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM p WHERE p.userId = w.userId AND p.day >= w.week + 7 AND p.day < w.week + 35)) AS gone
+  FROM w GROUP BY week)
+SELECT week, active, CASE WHEN (SELECT max(day) FROM p) >= week + 35 THEN gone END AS churned,
+       CASE WHEN (SELECT max(day) FROM p) >= week + 35 THEN gone / active END AS churn_share
+FROM c
+"""

@@ -233,7 +233,8 @@ def artists_one_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plays_by_month_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog-matched plays per year, month and subscription level."""
-    return month_level_counts(fact_songplays(spark, tables_dir))
+    catalog, log = _inputs(spark, tables_dir)
+    return month_level_counts(build_songplays(plays(log), build_songs(catalog), build_artists(catalog), ids="fast"))
 
 
 # ------------------------------------------------------------ SQL oracles

@@ -8,6 +8,7 @@ keep their declared types (``"007"`` stays text) and the declared column order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ def lay_out(df: DataFrame, table: LakeTable) -> DataFrame:
 
     ``songs`` has many small folders (one per year and artist): hashing on
     the partition columns gives each folder exactly one writer and one file.
+    The cost is the number of folders, not of bytes, so the number of writers
+    is stated; adaptive execution would merge them by size.
     ``time`` and ``songplays`` have a few large folders (months): a plain
     hash would send a whole month to one task, so the rebalance hint lets
     adaptive execution split them into advisory-size files.
@@ -30,7 +33,8 @@ def lay_out(df: DataFrame, table: LakeTable) -> DataFrame:
     if not table.partition_by:
         return df
     if table.clustering == "hash":
-        return df.repartition(*table.partition_by)
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(writers, *table.partition_by)
     return df.hint("rebalance", *table.partition_by)
 
 
@@ -42,7 +46,7 @@ def write_table(
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> int:
-    """Write ``df`` as ``table`` under ``lake_root``; returns the table path.
+    """Write ``df`` as ``table`` under ``lake_root``; returns the number of rows written.
 
     ``cap > 0`` writes at most that many rows (a test aid); ``cap <= 0``
     writes all rows. The cap is applied before the layout, so a capped write
@@ -52,16 +56,15 @@ def write_table(
     ``dynamic=True`` with ``"overwrite"`` replaces only the partitions present
     in ``df`` and leaves every other partition as it is.
 
-    Returns the number of rows written, observed while writing (no second
-    pass over the data and no listing of the written files).
+    Rows are counted in the writing stage, after the layout's shuffle, so a
+    shuffle task that runs again isn't counted twice.
     """
     path = table_dir(lake_root, table)
     out = df.select(*table.columns)
     if cap > 0:
         out = out.limit(cap)
     written = Observation(f"written_{table.name}")
-    out = out.observe(written, F.count(F.lit(1)).alias("rows"))
-    writer = lay_out(out, table).write.mode(mode)
+    writer = lay_out(out, table).observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if table.partition_by:
@@ -69,10 +72,9 @@ def write_table(
     writer.parquet(path)
     try:
         return int(written.get["rows"])
-    except Exception:
-        # A plan the optimizer proves empty drops the observation; count the
-        # written files instead (they hold no rows, or a few in that case).
-        return read_table(df.sparkSession, lake_root, table).count() if mode != "append" else 0
+    except KeyError:
+        # A plan that is proven empty while it runs drops the observation.
+        return 0
 
 
 def read_table(spark: SparkSession, lake_root: str, table: LakeTable) -> DataFrame:
@@ -86,8 +88,12 @@ def read_table(spark: SparkSession, lake_root: str, table: LakeTable) -> DataFra
     )
 
 
-def count_table(spark: SparkSession, lake_root: str, table: LakeTable, label: str | None = None) -> DataFrame:
-    """One row (table_name, n_rows) counted from the files as written."""
-    return read_table(spark, lake_root, table).agg(
-        F.lit(label or table.name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")
-    )
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
