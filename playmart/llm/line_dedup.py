@@ -184,13 +184,25 @@ def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return together.select("task", "block", "first", "text").groupBy("task").applyInArrow(compared, schema)
 
 
+def _distinct_blocks(blocks: DataFrame) -> DataFrame:
+    """``blocks`` (block, first) without those that hold the same lines as another.
+
+    Similar lines agree in most of their bands, and need comparing only once.
+    Two sums of hashes stand for a block's lines.
+    """
+    total = lambda salt: F.sum(F.xxhash64("first", F.lit(salt)).cast("decimal(38,0)"))
+    contents = blocks.groupBy("block").agg(total(1).alias("x"), total(2).alias("y"))
+    return blocks.join(contents.groupBy("x", "y").agg(F.min("block").alias("block")).select("block"), "block", "left_semi")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(of, places): for each doc_id the positions of the lines to remove."""
     lines = written(line_signatures(docs), "line-signatures")
     place = F.struct("doc_id", "pos")
     distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
     banded = distinct.select("first", F.explode("bands").alias("band"))
-    candidates = written(pair_blocks(banded, "band", "first", LINES_PER_BLOCK).select(F.xxhash64("block").alias("block"), "first"), "line-candidates")
+    blocks = written(pair_blocks(banded, "band", "first", LINES_PER_BLOCK).select(F.xxhash64("block").alias("block"), "first"), "line-blocks")
+    candidates = written(_distinct_blocks(blocks), "line-candidates")
     components = component_labels(_verified(candidates, docs), "a", "b", "keep")
     known = distinct.select("line", "first", "n").join(components, F.col("first") == F.col("node"), "left")
     kept = known.where("n > 1 OR keep != first").select("line", F.coalesce("keep", "first").alias("keep"))
