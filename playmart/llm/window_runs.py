@@ -111,6 +111,20 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
     return docs.mapInArrow(cut, "minimiser long, run long, doc long, first long, windows long")
 
 
+def _joined(runs: str) -> Column:
+    """The runs in order, with those that touch joined; a copied document is left with one stretch."""
+    kind = "array<struct<first:bigint,windows:bigint>>"
+
+    def add(done: Column, run: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        end = F.greatest(last.first + last.windows, run.first + run.windows)
+        longer = F.struct(last.first.alias("first"), (end - last.first).alias("windows"))
+        touches = F.coalesce(last.first + last.windows >= run.first, F.lit(False))
+        return F.when(touches, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(F.concat(done, F.array(run))).cast(kind)
+
+    return F.aggregate(F.array_sort(runs), F.array().cast(kind), add)
+
+
 def repeated_stretches(docs: DataFrame, units: Units) -> DataFrame:
     """(of, stretches): for each document's key the stretches (first, windows) of repeated windows."""
     keyed = docs.select(document_key().alias("doc"), "text").where("text IS NOT NULL")
@@ -152,7 +166,8 @@ def repeated_stretches(docs: DataFrame, units: Units) -> DataFrame:
         .select("task", "block", "doc", "first", "windows", "copies", "content")
         .groupBy("task").applyInArrow(compared, "doc long, first long, windows long")
     )
-    return whole.union(partly).groupBy(F.col("doc").alias("of")).agg(F.collect_set(F.struct("first", "windows")).alias("stretches"))
+    found = whole.union(partly).groupBy(F.col("doc").alias("of")).agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
+    return found.select("of", _joined("runs").alias("stretches"))
 
 
 def covered(stretches: list[dict] | None, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
