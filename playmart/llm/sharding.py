@@ -3,9 +3,9 @@
 Documents are ordered by a hash of their text and then of their id, so equal
 texts stand together and the order does not follow any source. A sample in
 which a document's chance is in proportion to its size gives keys at whose
-quantiles the order is cut into ranges. A range with more rows than one task
-should sort is subdivided by a hash of the id, however many copies of one text
-it holds. The exact sizes of all ranges, summed in order, then give every
+quantiles the order is cut into ranges. A range with over twice its even share
+of rows, or more than one task should sort, is subdivided by a hash of the id,
+however many copies of one text it holds. The exact sizes of all ranges, summed in order, then give every
 document its place in the whole corpus, and the shard is the fortieth (or
 n-th) part of the corpus that the middle of the document falls into. So the
 sample only decides how the work is spread; shard sizes differ by about one
@@ -65,12 +65,13 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
         ),
         "shard-keys",
     )
-    total = keyed.agg(F.sum("size")).first()[0] or 0
+    total, n_rows = keyed.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     splitters = sampled_splitters(keyed, total, shards * RANGES_PER_SHARD)
     ranged = keyed.withColumn("range", _range_of(F.col("key"), splitters))
 
+    most = min(rows_per_range, 2 * n_rows // (shards * RANGES_PER_SHARD) + 1)
     rows = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
-    parts = {r.range: -(-r.n // rows_per_range) for r in rows.where(F.col("n") > rows_per_range).collect()}
+    parts = {r.range: -(-r.n // most) for r in rows.where(F.col("n") > most).collect()}
     part = F.lit(0)
     for number, n in parts.items():
         part = F.when(F.col("range") == number, F.pmod(F.col("place"), F.lit(n)).cast("int")).otherwise(part)
