@@ -88,22 +88,29 @@ def full_refresh(catalog: DataFrame, log: DataFrame, lake_root: str, cap: int =
 
 
 def row_counts(catalog: DataFrame, log: DataFrame) -> DataFrame:
-    """Rows of the two staged inputs and the five tables, before any cap."""
-    staged = plays(log)
-    parts = {
-        "song_records": catalog,
-        "plays": log.where(is_play()),
-        "songs": build_songs(catalog),
-        "artists": build_artists(catalog),
-        "users": build_users(staged),
-        "time": build_time(staged),
-        "songplays": build_songplays(staged, build_songs(catalog), build_artists(catalog), ids="fast"),
-    }
-    out = None
-    for name, df in parts.items():
-        one = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
-        out = one if out is None else out.unionByName(one)
-    return out
+    """Rows of the two staged inputs and the five tables, before any cap.
+
+    A dimension has one row per key, so its rows are counted as distinct keys
+    (NULL is one value), in one pass over each input. The fact holds only
+    resolved plays, so it is built to be counted.
+    """
+    of_catalog = catalog.agg(
+        F.count(F.lit(1)).alias("song_records"),
+        F.count_distinct(F.struct("song_id")).alias("songs"),
+        F.count_distinct(F.struct("artist_id", "artist_name")).alias("artists"),
+    )
+    of_log = log.where(is_play()).groupBy("ts", "userId").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("plays"),
+        F.count_distinct(F.when(F.col("ts").isNotNull(), F.struct("userId"))).alias("users"),
+        F.count_distinct("ts").alias("time"),
+    )
+    facts = build_songplays(plays(log), build_songs(catalog), build_artists(catalog), ids="fast")
+
+    def listed(counts: DataFrame) -> DataFrame:
+        rows = [F.struct(F.lit(name).alias("table_name"), F.col(name).alias("n_rows")) for name in counts.columns]
+        return counts.select(F.inline(F.array(*rows)))
+
+    return listed(of_catalog).union(listed(of_log)).union(listed(facts.agg(F.count(F.lit(1)).alias("songplays"))))
 
 
 def refresh_from_json(spark: SparkSession, song_root: str, log_root: str, lake_root: str) -> DataFrame:

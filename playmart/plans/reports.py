@@ -240,22 +240,16 @@ def cancelled_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         log.where(F.col("page") == "Cancellation Confirmation")
         .groupBy("userId").agg(F.min("ts").alias("cancel_ts"))
     )
-    before = log.join(cancels, "userId").where(F.col("ts") <= F.col("cancel_ts"))
-    played = (
-        before.where(is_play() & (F.col("ts") < F.col("cancel_ts")))
-        .groupBy("userId").agg(_count().alias("plays_before"))
-    )
-    last_level = keep_first(
-        before.where(F.col("level").isNotNull()), ["userId"], [("ts", False), "level"], ["level"]
-    )
+    until = log.join(cancels, "userId").where(F.col("ts") <= F.col("cancel_ts"))
+    latest = F.when(F.col("level").isNotNull(), F.struct((-F.col("ts")).alias("back"), "level"))
     return (
-        cancels.join(played, "userId", "left")
-        .join(last_level, "userId", "left")
+        until.groupBy("userId", "cancel_ts")
+        .agg(F.count_if(is_play() & (F.col("ts") < F.col("cancel_ts"))).alias("plays_before"), F.min(latest).alias("latest"))
         .select(
             "userId",
             epoch_ms_to_timestamp("cancel_ts").alias("cancelled_at"),
-            F.coalesce("plays_before", F.lit(0)).alias("plays_before"),
-            F.col("level").alias("last_level"),
+            "plays_before",
+            F.col("latest.level").alias("last_level"),
         )
     )
 
@@ -263,26 +257,28 @@ def cancelled_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upgrade_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who viewed the upgrade page, then submitted, then played as paid."""
     log = _log(spark, tables_dir).where(F.col("ts").isNotNull() & known_user())
-    viewed = log.where(F.col("page") == "Upgrade").groupBy("userId").agg(F.min("ts").alias("viewed_ts"))
-    submitted = (
-        log.where(F.col("page") == "Submit Upgrade")
-        .join(viewed, "userId")
-        .where(F.col("ts") >= F.col("viewed_ts"))
-        .groupBy("userId").agg(F.min("ts").alias("submit_ts"))
-    )
-    paid_after = (
-        log.where(F.col("level") == "paid")
-        .join(submitted, "userId")
-        .where(F.col("ts") > F.col("submit_ts"))
-        .select("userId").distinct()
+    viewers = (
+        log.where((F.col("page") == "Upgrade") | (F.col("level") == "paid"))
+        .groupBy("userId")
+        .agg(
+            F.min(F.when(F.col("page") == "Upgrade", F.col("ts"))).alias("viewed_ts"),
+            F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("paid_ts"),
+        )
+        .where(F.col("viewed_ts").isNotNull())
     )
-
-    def step(name: str, users: DataFrame) -> DataFrame:
-        return users.agg(F.lit(name).alias("step"), F.count_distinct("userId").alias("users"))
-
-    return step("viewed", viewed).unionByName(step("submitted", submitted)).unionByName(
-        step("paid_after", paid_after)
+    submits = log.where(F.col("page") == "Submit Upgrade").select("userId", F.col("ts").alias("submit_ts"))
+    reached = (
+        viewers.join(submits, "userId", "left")
+        .groupBy("userId", "paid_ts")
+        .agg(F.min(F.when(F.col("submit_ts") >= F.col("viewed_ts"), F.col("submit_ts"))).alias("submit_ts"))
+        .agg(
+            _count().alias("viewed"),
+            F.count("submit_ts").alias("submitted"),
+            F.count_if(F.col("paid_ts") > F.col("submit_ts")).alias("paid_after"),
+        )
     )
+    steps = [F.struct(F.lit(name).alias("step"), F.col(name).alias("users")) for name in reached.columns]
+    return reached.select(F.inline(F.array(*steps)))
 
 
 def back_to_back_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

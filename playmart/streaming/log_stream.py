@@ -26,6 +26,7 @@ from playmart.operators.ids import dense_ids
 from playmart.plans.reports import sessions_from_instants
 from playmart.plans.star import build_songplays, plays
 from playmart.schemas import EVENT_COLUMNS, LOG_SCHEMA, SONGPLAYS
+from playmart.session import fresh_dir
 from playmart.sources import lake
 
 LATENESS = "4 days"
@@ -66,6 +67,13 @@ def _latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str])
     return keep_first(rows, keys, [("batch_id", False)], values)
 
 
+def _staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once and read back, for work that uses it several times."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --------------------------------------------------------------- songplays
 
 def ingest_songplays(
@@ -75,14 +83,17 @@ def ingest_songplays(
 
     Re-delivered and late lines find their grain already present (the check
     reads only the months the batch touches) and add nothing; a replayed
-    batch likewise appends only what a failed attempt did not.
+    batch likewise appends only what a failed attempt did not. ``songs`` and
+    ``artists`` are built once, when the stream starts, and each batch's facts
+    once, into the shared checkpoint folder.
     """
     spark = stream.sparkSession
+    songs, artists = _staged(songs, "songs"), _staged(artists, "artists")
     empty = spark.createDataFrame([], SONGPLAYS.schema)
     lake.write_table(empty, lake_root, SONGPLAYS, mode="ignore")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        facts = build_songplays(plays(batch), songs, artists, ids="fast").drop("songplay_id")
+        facts = _staged(build_songplays(plays(batch), songs, artists, ids="fast").drop("songplay_id"), "batch-songplays")
         months = [(r["year"], r["month"]) for r in facts.select("year", "month").distinct().collect()]
         if not months:
             return
