@@ -15,10 +15,11 @@ def pair_blocks(rows: DataFrame, key: str, item: str, block_rows: int = BLOCK_RO
     Keys with one row are dropped, as they have no pair. A key of up to
     ``block_rows`` rows is one block. A larger one is dealt into parts by a
     hash of ``item``, and each two parts make a block: no block has more than
-    about twice ``block_rows`` rows, however large the key. The rows are
-    shuffled once; counting and joining use the same exchange.
+    about twice ``block_rows`` rows, however large the key. Keys are counted
+    by a partial aggregate and joined back, and adaptive execution splits that
+    join where a key is hot. ``rows`` is read twice, so it should be a written
+    table or cheap to derive from one.
     """
-    rows = rows.repartition(key)
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     parts = F.ceil(F.col("_n") / block_rows).cast("int")
     mine = F.pmod(F.xxhash64(item), parts).cast("int")

@@ -31,11 +31,11 @@ from playmart.llm.blocks import pair_blocks, task_of
 from playmart.llm.storage import bound_batches, documents, small_or_shuffled, written
 from playmart.operators.components import component_labels
 
-SHINGLE_CHARS = 8
+SHINGLE_CHARS = 8  # a power of two
 BANDS = 12
 BAND_VALUES = 5
 SIMILARITY = 0.8
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 250_000
 LINES_PER_BLOCK = 2000
 EMPTY = np.uint32(0xFFFFFFFF)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -56,9 +56,10 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)
     if not len(at):
         return np.zeros(0, np.uint64), owner
-    rolled = np.zeros(len(chars) - SHINGLE_CHARS + 1, np.uint64)
-    for k in range(SHINGLE_CHARS):
-        rolled = rolled * MIX + chars[k : k + len(rolled)]
+    rolled, span = chars, 1
+    while span < SHINGLE_CHARS:
+        rolled = rolled[:-span] * np.uint64(pow(int(MIX), span, 1 << 64)) + rolled[span:]
+        span *= 2
     rolled ^= rolled >> np.uint64(29)
     rolled *= np.uint64(0xBF58476D1CE4E5B9)
     rolled ^= rolled >> np.uint64(32)
@@ -130,29 +131,45 @@ def line_signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(signed, schema)
 
 
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The distinct shingle hashes of every line, sorted."""
+    hashes, owner = shingle_hashes(lines)
+    bounds = np.searchsorted(owner, np.arange(len(lines) + 1)).tolist()
+    fresh = np.ones(len(hashes), bool)
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        hashes[a:b].sort()
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return [hashes[a:b][fresh[a:b]] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def similar_lines(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
     """Links (i, j) that connect all lines whose shingle sets reach the similarity.
 
     Each line reached is compared with all lines not reached yet, so the work
     ends early when all are alike and no link is missed when they aren't.
+    Sets hold the shingles' 64-bit hashes, sorted.
     """
-    sets = [{x[a : a + SHINGLE_CHARS] for a in range(len(x) - SHINGLE_CHARS + 1)} for x in lines]
-    waiting = [i for i, s in enumerate(sets) if s]
+    sets = shingle_sets(lines)
+    sizes = np.array([len(x) for x in sets])
+    waiting = np.flatnonzero(sizes)
     links = []
-    while waiting:
-        reached = [waiting.pop()]
-        while reached and waiting:
+    while len(waiting):
+        reached, waiting = [int(waiting[-1])], waiting[:-1]
+        while reached and len(waiting):
             one = reached.pop()
-            mine, apart = sets[one], []
-            for other in waiting:
-                least, most = sorted((len(mine), len(sets[other])))
-                common = len(mine & sets[other]) if least >= similarity * most else 0
-                if common and common >= similarity * (least + most - common):
-                    links.append((one, other))
-                    reached.append(other)
-                else:
-                    apart.append(other)
-            waiting = apart
+            least, most = np.minimum(sizes[waiting], sizes[one]), np.maximum(sizes[waiting], sizes[one])
+            near = np.flatnonzero(least >= similarity * most)
+            if not len(near):
+                continue
+            others = waiting[near]
+            shingles = np.concatenate([sets[i] for i in others])
+            place = np.minimum(np.searchsorted(sets[one], shingles), sizes[one] - 1)
+            common = np.add.reduceat((sets[one][place] == shingles).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+            alike = common >= similarity * (sizes[one] + sizes[others] - common)
+            found = others[alike].tolist()
+            links += [(one, other) for other in found]
+            reached += found
+            waiting = np.delete(waiting, near[alike])
     return links
 
 
@@ -199,7 +216,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(of, places): for each doc_id the positions of the lines to remove."""
     lines = written(line_signatures(docs), "line-signatures")
     place = F.struct("doc_id", "pos")
-    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
+    distinct = written(lines.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n")), "distinct-lines")
     banded = distinct.select("first", F.explode("bands").alias("band"))
     blocks = written(pair_blocks(banded, "band", "first", LINES_PER_BLOCK).select(F.xxhash64("block").alias("block"), "first"), "line-blocks")
     candidates = written(_distinct_blocks(blocks), "line-candidates")
