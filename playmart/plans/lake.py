@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import session
-from playmart.functions.predicates import is_play, normal_form
+from playmart.functions.predicates import is_play, known_user, normal_form
 from playmart.functions.time import file_date
 from playmart.operators.ids import dense_ids
 from playmart.plans import star
@@ -198,6 +198,63 @@ def upsert_users(staged: DataFrame, lake_root: str, staging_root: str) -> None:
     spark.read.parquet(f"{staging_root}/{LAST_PLAYS}").write.mode("overwrite").parquet(f"{lake_root}/{LAST_PLAYS}")
 
 
+def recover_plays(log: DataFrame, catalog: DataFrame, lake_root: str) -> DataFrame:
+    """Append the plays that ``songplays`` lacks only for the spelling of title or artist; returns them.
+
+    Case and white space at the ends are ignored. Rows already in the table
+    stay as they are, and new ids follow the greatest one, so a second run
+    finds nothing to add.
+    """
+    spark = log.sparkSession
+    existing = lake.read_table(spark, lake_root, SONGPLAYS)
+    found = build_songplays(plays(log), match="spelling", catalog=catalog, ids="fast").drop("songplay_id")
+    known = existing.select(*(F.col(c).alias(f"_{c}") for c in SONGPLAYS.grain))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SONGPLAYS.grain]
+    last_id = existing.agg(F.max("songplay_id")).first()[0] or 0
+    numbered = dense_ids(found.join(known, same, "left_anti"), "start_time", ["user_id", "session_id"], "_n")
+    staging = session.fresh_dir(spark, "recovered")
+    lake.write_table(numbered.withColumn("songplay_id", F.col("_n") + F.lit(last_id)), staging, SONGPLAYS, mode="error")
+    recovered = lake.read_table(spark, staging, SONGPLAYS)
+    lake.write_table(recovered, lake_root, SONGPLAYS, mode="append")
+    return recovered
+
+
+# ------------------------------------------------------------- erasure
+
+def cancelled(log: DataFrame) -> DataFrame:
+    """(user_id): users who confirmed a cancellation at any time."""
+    confirmed = log.where((F.col("page") == "Cancellation Confirmation") & known_user())
+    return confirmed.select(F.col("userId").alias("user_id")).distinct()
+
+
+def forget_users(gone: DataFrame, lake_root: str) -> DataFrame:
+    """Erase the users in ``gone`` (user_id) from the lake; rows removed and left per table.
+
+    ``users``, ``songplays`` and the times of last plays are written anew
+    without them, so no file keeps their rows. What is left is staged in the
+    shared folder first, as a table can't replace itself while it is read.
+    Tables that hold none of the users aren't touched.
+    """
+    spark = gone.sparkSession
+    session.ensure_checkpoint_dir(spark)
+    gone = gone.select("user_id").checkpoint()
+    staging = session.fresh_dir(spark, "forget")
+    counts = []
+    for table in (USERS, SONGPLAYS):
+        rows = lake.read_table(spark, lake_root, table)
+        n_removed = rows.join(gone, "user_id", "left_semi").count()
+        n_left = rows.count() - n_removed
+        if n_removed:
+            lake.write_table(rows.join(gone, "user_id", "left_anti"), staging, table)
+            lake.write_table(lake.read_table(spark, staging, table), lake_root, table)
+        counts.append((table.name, n_removed, n_left))
+    last = lake.read_if_written(spark, f"{lake_root}/{LAST_PLAYS}", "user_id string, last_ts bigint")
+    if last.join(gone, "user_id", "left_semi").limit(1).count():
+        last.join(gone, "user_id", "left_anti").write.parquet(f"{staging}/{LAST_PLAYS}")
+        spark.read.schema(last.schema).parquet(f"{staging}/{LAST_PLAYS}").write.mode("overwrite").parquet(f"{lake_root}/{LAST_PLAYS}")
+    return spark.createDataFrame(counts, "table_name string, n_removed bigint, n_left bigint")
+
+
 # ---------------------------------------------------------- restart load
 
 def resume_load(
@@ -312,6 +369,22 @@ def lake_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_refresh(catalog, log, session.fresh_dir(spark, "lake"))
 
 
+def songplays_recover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays added to a loaded fact table after ignoring case and outer white space of title and artist."""
+    catalog, log = _inputs(spark, tables_dir)
+    root = session.fresh_dir(spark, "lake")
+    lake.write_table(build_songplays(plays(log), build_songs(catalog), build_artists(catalog)), root, SONGPLAYS)
+    return recover_plays(log, catalog, root)
+
+
+def lake_forget_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase users who cancelled from a loaded lake. The catalog's tables hold no users and aren't needed."""
+    catalog, log = _inputs(spark, tables_dir)
+    root = session.fresh_dir(spark, "lake")
+    load_activity(log, root, build_songs(catalog), build_artists(catalog))
+    return forget_users(cancelled(log), root)
+
+
 def json_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw log lines that a JSON load would lose or damage, written apart from the lake."""
     session.prepare(spark)
@@ -450,6 +523,25 @@ UNION ALL
 SELECT user_id, first_name, last_name, gender, level, 'snapshot' FROM member_snapshot
 WHERE user_id NOT IN (SELECT user_id FROM l)
 """
+FORGET_SQL = f"""
+WITH gone AS (SELECT DISTINCT userId FROM listen_events WHERE page = 'Cancellation Confirmation' AND userId <> ''),
+t AS (SELECT 'users' AS table_name, user_id FROM ({star.USERS_SQL})
+      UNION ALL SELECT 'songplays', user_id FROM ({star.SONGPLAYS_SQL}))
+SELECT table_name, count(userId) AS n_removed, count(*) - count(userId) AS n_left
+FROM t LEFT JOIN gone ON user_id = userId GROUP BY table_name
+"""
+
+# The grains that a recovery adds.
+RECOVERED_SQL = f"""
+SELECT DISTINCT p.start_time, p.userId AS user_id, p.sessionId AS session_id
+FROM ({star.STAGED_PLAYS_SQL}) p
+JOIN song_records c ON lower(trim(p.song)) = lower(trim(c.title)) AND lower(trim(p.artist)) = lower(trim(c.artist_name))
+WHERE NOT EXISTS (
+  SELECT 1 FROM ({star.SONGPLAYS_SQL}) f
+  WHERE f.start_time = p.start_time AND f.user_id IS NOT DISTINCT FROM p.userId
+    AND f.session_id IS NOT DISTINCT FROM p.sessionId)
+"""
+
 QUARANTINE_SQL = """
 SELECT source_file, ts, userId, sessionId, page, song, artist,
        CASE WHEN ts IS NULL THEN 'null_ts' ELSE 'page_spelling' END AS reason

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart import session
-from playmart.functions.predicates import is_play, known_user
+from playmart.functions.predicates import all_present, is_play, known_user
 from playmart.functions.time import epoch_ms_to_timestamp, utc_date, week_monday
 from playmart.operators.dedup import keep_first
 from playmart.operators.lookup import catalog_pairs
@@ -83,6 +83,32 @@ def unlisted_songs_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(counts, 20, [F.desc("plays"), F.asc("song")]).select("rank", "song", "plays", "artists")
 
 
+def played_together(staged: DataFrame, k: int = 10) -> DataFrame:
+    """For every song the ``k`` others that most sessions hold with it, ties by name.
+
+    Songs are numbered in the order of their names, so pairs travel as two
+    numbers that also settle ties; names are joined back only to the result.
+    A session's pairs are summed up where they arise, each pair once.
+    """
+    session.ensure_checkpoint_dir(staged.sparkSession)
+    name = ["song", "artist"]
+    known = staged.where(all_present(*name) & known_user()).select("userId", "sessionId", *name).distinct()
+    songs = known.select(*name).distinct().orderBy(*name).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    played = known.join(songs, name).select("userId", "sessionId", "id").checkpoint()
+    other = played.select(F.col("userId").alias("_user"), F.col("sessionId").alias("_session"), F.col("id").alias("other"))
+    same = (F.col("userId") == F.col("_user")) & F.col("sessionId").eqNullSafe(F.col("_session"))
+    pairs = played.join(other, same & (F.col("id") < F.col("other"))).groupBy("id", "other").agg(_count().alias("sessions"))
+    both = pairs.union(pairs.select("other", "id", "sessions"))
+    best = top_k_per_group(both, ["id"], k, [F.desc("sessions"), F.asc("other")])
+    others = songs.select(F.col("id").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
+    return best.join(songs, "id").join(others, "other").select(*name, "rank", "other_song", "other_artist", "sessions")
+
+
+def songs_played_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten songs most often played in the same sessions as each song, a base for recommendations."""
+    return played_together(plays(_log(spark, tables_dir)))
+
+
 # ------------------------------------------------------------- reach
 
 def plays_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,3 +531,17 @@ SELECT week, active, CASE WHEN (SELECT max(day) FROM p) >= week + 35 THEN gone E
        CASE WHEN (SELECT max(day) FROM p) >= week + 35 THEN gone / active END AS churn_share
 FROM c
 """
+
+TOGETHER_SQL = """
+WITH p AS (
+  SELECT DISTINCT userId, sessionId, song, artist FROM listen_events
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL AND userId <> ''),
+c AS (
+  SELECT a.song, a.artist, b.song AS other_song, b.artist AS other_artist, count(*) AS sessions
+  FROM p a JOIN p b ON a.userId = b.userId AND a.sessionId IS NOT DISTINCT FROM b.sessionId
+  WHERE a.song <> b.song OR a.artist <> b.artist GROUP BY ALL)
+SELECT song, artist,
+       row_number() OVER (PARTITION BY song, artist ORDER BY sessions DESC, other_song, other_artist) AS rank,
+       other_song, other_artist, sessions
+FROM c QUALIFY rank <= 10
+"""

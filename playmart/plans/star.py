@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import session
-from playmart.functions.predicates import is_play
+from playmart.functions.predicates import is_play, normal_form
 from playmart.functions.time import calendar_columns, epoch_ms_to_timestamp
 from playmart.operators.dedup import keep_first
 from playmart.operators.ids import dense_ids
@@ -120,6 +120,15 @@ def _resolved_paired(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _resolved_by_spelling(staged: DataFrame, catalog: DataFrame) -> DataFrame:
+    spelled = catalog.select(normal_form("title").alias("_title"), normal_form("artist_name").alias("_name"), "song_id", "artist_id")
+    pairs = keep_first(
+        spelled.where("_title IS NOT NULL AND _name IS NOT NULL"),
+        ["_title", "_name"], ["song_id", "artist_id"], ["song_id", "artist_id"],
+    )
+    return staged.join(pairs, (normal_form("song") == pairs["_title"]) & (normal_form("artist") == pairs["_name"]))
+
+
 def build_songplays(
     staged: DataFrame,
     songs: DataFrame | None = None,
@@ -132,7 +141,8 @@ def build_songplays(
 
     ``match="independent"`` looks the title up in ``songs`` and the artist
     name in ``artists`` separately (they may come from different records);
-    ``match="paired"`` needs one ``catalog`` record carrying both.
+    ``match="paired"`` needs one ``catalog`` record carrying both;
+    ``match="spelling"`` is the same but ignores case and outer white space.
     ``ids="dense"`` numbers rows 1..N in grain order; ``ids="fast"`` uses
     ``monotonically_increasing_id`` (unique, not dense, no extra shuffle).
     """
@@ -140,6 +150,8 @@ def build_songplays(
         resolved = _resolved_independent(staged, songs, artists)
     elif match == "paired":
         resolved = _resolved_paired(staged, catalog)
+    elif match == "spelling":
+        resolved = _resolved_by_spelling(staged, catalog)
     else:
         raise ValueError(f"unknown match mode: {match}")
     facts = resolved.select(

@@ -168,3 +168,32 @@ def test_users_upsert_and_quarantine_match_sql(spark, odd_dir):
     con = duck_for(odd_dir)
     assert_same_rows(L.users_snapshot_upsert(spark, odd_dir), con.execute(L.USERS_UPSERT_SQL).df())
     assert_same_rows(L.play_log_quarantine(spark, odd_dir), con.execute(L.QUARANTINE_SQL).df())
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_cancelled_users_leave_no_row(spark, request, which, scratch_dir):
+    tables_dir = request.getfixturevalue(which)
+    session.prepare(spark)
+    catalog, log = tables.catalog(spark, tables_dir), tables.listen_events(spark, tables_dir)
+    L.load_activity(log, scratch_dir, star.build_songs(catalog), star.build_artists(catalog))
+    first = L.forget_users(L.cancelled(log), scratch_dir)
+    assert_same_rows(first, duck_for(tables_dir).execute(L.FORGET_SQL).df())
+    for name in ("users", "songplays", L.LAST_PLAYS):
+        kept = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert kept.join(L.cancelled(log), "user_id", "left_semi").count() == 0
+    again = _as_dict(L.forget_users(L.cancelled(log), scratch_dir), "n_removed")
+    assert again == {"users": 0, "songplays": 0}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_misspelt_plays_are_recovered_once(spark, request, which, scratch_dir):
+    tables_dir = request.getfixturevalue(which)
+    session.prepare(spark)
+    catalog, log = tables.catalog(spark, tables_dir), tables.listen_events(spark, tables_dir)
+    facts = star.build_songplays(star.plays(log), star.build_songs(catalog), star.build_artists(catalog))
+    before = lake.write_table(facts, scratch_dir, SONGPLAYS)
+    added = L.recover_plays(log, catalog, scratch_dir)
+    assert_same_rows(added.select(*SONGPLAYS.grain), duck_for(tables_dir).execute(L.RECOVERED_SQL).df())
+    after = lake.read_table(spark, scratch_dir, SONGPLAYS)
+    assert after.count() == after.select("songplay_id").distinct().count() == before + added.count()
+    assert L.recover_plays(log, catalog, scratch_dir).count() == 0

@@ -30,6 +30,7 @@ CASES = [
     (R.upgrade_funnel, R.FUNNEL_SQL),
     (R.back_to_back_repeats, R.REPEATS_SQL),
     (R.user_level_changes, R.LEVEL_CHANGES_SQL),
+    (R.songs_played_together, R.TOGETHER_SQL),
     (R.inactivity_sessions, R.INACTIVITY_SQL),
 ]
 
