@@ -31,6 +31,8 @@ from playmart.sources import lake
 
 LATENESS = "4 days"
 LATENESS_MS = 4 * 24 * 3600 * 1000
+# A gap of exactly thirty minutes continues a session, one of a millisecond more ends it.
+SESSION_GAP = "30 minutes 500 microseconds"
 
 
 def log_stream(spark: SparkSession, folder: str, files_per_trigger: int = 8) -> DataFrame:
@@ -197,6 +199,38 @@ def sessions_so_far(spark: SparkSession, out: str, gap_ms: int = 30 * 60 * 1000)
     return sessions_from_instants(instants, gap_ms)
 
 
+def closed_sessions(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Emit each session once, when the watermark has passed its end by more than the gap.
+
+    Open sessions live in streaming state. Lines of a task are merged into
+    sessions before the shuffle, so a very active user travels as few rows.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    sessions = (
+        stream.where(F.col("ts").isNotNull() & known_user())
+        .withColumn("event_time", epoch_ms_to_timestamp("ts"))
+        .withWatermark("event_time", LATENESS)
+        .groupBy("userId", F.session_window("event_time", SESSION_GAP))
+        .agg(
+            F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(is_play(), 1)).alias("plays"),
+        )
+        .select("userId", F.col("session_window.start").alias("session_start"), "session_end", "events", "plays")
+    )
+    return _run(sessions, checkpoint, _batch_writer(out))
+
+
+def sessions_with_state(sessions: DataFrame, out: str) -> DataFrame:
+    """``sessions`` of the whole log with ``emitted``: whether the stream has closed an equal one."""
+    keys = ["userId", "session_start", "session_end", "events", "plays"]
+    closed = sessions.sparkSession.read.schema(
+        "userId string, session_start timestamp, session_end timestamp, events bigint, plays bigint"
+    ).parquet(out)
+    marked = sessions.select(*keys).join(closed.select(*keys, F.lit(True).alias("_closed")), keys, "left")
+    return marked.select(*keys, F.coalesce("_closed", F.lit(False)).alias("emitted"))
+
+
 # ------------------------------------------------------------ dedup
 
 def dedup_events(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:

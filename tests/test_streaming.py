@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import session
 from playmart.plans import star
+from playmart.plans.reports import sessions_by_gap
 from playmart.schemas import CATALOG_SCHEMA, LOG_SCHEMA, SONGPLAYS
 from playmart.sources import lake
 from playmart.streaming import log_stream as S
@@ -104,3 +105,31 @@ def test_users_latest_level_and_sessions(spark, deliveries):
     sessions = S.sessions_so_far(spark, f"{root}/s")
     assert sessions.groupBy().sum("events").first()[0] == log.count()
     assert sessions.where("userId = '1'").count() == 3
+
+
+def test_sessions_close_when_the_watermark_passes(spark):
+    half_hour = 30 * 60 * 1000
+    # Made-up lines, one list for each delivery day.
+    days = [
+        [_line(0, 0, 1, 1, 0, "Intro", "Ann"), _line(0, half_hour, 1, 1, 1, None, None, page="Home"),
+         _line(0, 2 * half_hour + 1, 1, 1, 2, "Intro", "Ann"), _line(0, 0, "", 1, 0, None, None, page="Home")],
+        [_line(0, half_hour, 1, 1, 1, None, None, page="Home", file_day=1), _line(1, 0, 2, 2, 0, "Outro", "Bo")],
+        [_line(5, half_hour, 2, 3, 0, "Outro", "Bo")],
+    ]
+    session.prepare(spark)
+    root = session.fresh_dir(spark, "deliveries")
+    for number, rows in enumerate(days):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/{number}")
+    out = session.fresh_dir(spark, "stream")
+    S.closed_sessions(S.log_stream(spark, root, files_per_trigger=1), f"{out}/out", f"{out}/checkpoint").awaitTermination()
+    log = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(root)
+    batch = sessions_by_gap(log.where("ts IS NOT NULL AND userId <> ''"))
+    rows = S.sessions_with_state(batch, f"{out}/out").select(
+        "userId", (F.unix_millis("session_start") - T0).alias("start"), (F.unix_millis("session_end") - T0).alias("end"), "events", "plays", "emitted")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("1", 0, half_hour, 3, 1, True),
+        ("1", 2 * half_hour + 1, 2 * half_hour + 1, 1, 1, True),
+        ("2", DAY, DAY, 1, 1, False),  # the watermark is at its end plus the gap, not later
+        ("2", 5 * DAY + half_hour, 5 * DAY + half_hour, 1, 1, False),
+    ]
+    assert spark.read.parquet(f"{out}/out").count() == 2
