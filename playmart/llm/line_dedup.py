@@ -6,10 +6,16 @@ are candidates, and their true Jaccard similarity is computed from the texts.
 Lines at 0.8 or more are linked, and a distributed union-find follows the links.
 Of each component the first line stays (least ``doc_id``, then position).
 
+One changed character alters eight of these shingles, too large a share of a
+short line. Lines of up to 128 characters are therefore also compared by
+four-character shingles: one changed character in the middle then links from 39
+characters on, two neighbouring ones from 48. Longer lines are not, as unrelated
+ones have many four-character shingles in common.
+
 Equal lines are reduced to one before any comparison, so a line that a third of
 the corpus shares is one candidate. White space at the ends, its amount, and
-case are ignored. Lines without words always stay, and lines shorter than a
-shingle match only equal ones. With 12 bands of 5 values, a pair at similarity
+case are ignored. Lines without words always stay, and lines shorter than four
+characters match only equal ones. With 12 bands of 5 values, a pair at similarity
 0.8 is a candidate with a chance of 0.99, and one at 0.9 with 0.9999.
 
 NULL texts stay NULL. Rows with the same ``doc_id`` and text count as one
@@ -18,6 +24,7 @@ document given twice, and are changed alike.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +38,7 @@ from playmart.llm.blocks import pair_blocks, task_of
 from playmart.llm.storage import bound_batches, documents, small_or_shuffled, written
 from playmart.operators.components import component_labels
 
-SHINGLE_CHARS = 8  # a power of two
+SHINGLES = ((4, 128), (8, sys.maxsize))  # characters, a power of two, and the longest line compared by them
 BANDS = 12
 BAND_VALUES = 5
 SIMILARITY = 0.8
@@ -46,18 +53,18 @@ def plain(line: str) -> str:
     return " ".join(line.split()).lower()
 
 
-def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(lines: list[str], chars_each: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every shingle of every line, and each one's line number."""
     chars = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
-    lengths = np.array([len(x) for x in lines])
+    lengths = np.array([len(x) for x in lines], np.int64)
     starts = np.cumsum(lengths) - lengths
-    counts = np.maximum(lengths - SHINGLE_CHARS + 1, 0)
+    counts = np.maximum(lengths - chars_each + 1, 0)
     owner = np.repeat(np.arange(len(lines)), counts)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)
     if not len(at):
         return np.zeros(0, np.uint64), owner
     rolled, span = chars, 1
-    while span < SHINGLE_CHARS:
+    while span < chars_each:
         rolled = rolled[:-span] * np.uint64(pow(int(MIX), span, 1 << 64)) + rolled[span:]
         span *= 2
     rolled ^= rolled >> np.uint64(29)
@@ -66,13 +73,13 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return rolled[at], owner
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
+def band_keys(lines: list[str], chars_each: int) -> np.ndarray:
     """One key for each line and band. Each shingle falls in one bin; a bin's least hash is a value.
 
     An empty bin takes the value of the next filled one, altered by the distance.
     """
     bins = BANDS * BAND_VALUES
-    hashes, owner = shingle_hashes(lines)
+    hashes, owner = shingle_hashes(lines, chars_each)
     values = np.full(len(lines) * bins, EMPTY)
     place = ((hashes >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)
     np.minimum.at(values, owner * bins + place.astype(np.int64), (hashes & np.uint64(0x7FFFFFFF)).astype(np.uint32))
@@ -81,26 +88,34 @@ def band_keys(lines: list[str]) -> np.ndarray:
     while (empty := (values == EMPTY) & some[:, None]).any():
         after = np.roll(values, -1, axis=1)
         values = np.where(empty & (after != EMPTY), (after + np.uint32(0x9E3779B1)) & np.uint32(0x7FFFFFFF), values)
-    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(lines), 1))
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64) + np.uint64(BANDS * chars_each), (len(lines), 1))
     for k in range(BAND_VALUES):
         keys = (keys ^ values[:, k::BAND_VALUES].astype(np.uint64)) * MIX
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
 
 
+def signatures(lines: list[str]) -> pa.ListArray:
+    """The band keys of every line, for each length of shingles that it is compared by."""
+    lengths = np.array([len(x) for x in lines], np.int64)
+    chosen = [np.flatnonzero((lengths >= chars) & (lengths <= longest)) for chars, longest in SHINGLES]
+    keys = np.concatenate([band_keys([lines[i] for i in some], chars) for some, (chars, _) in zip(chosen, SHINGLES)])
+    owner = np.concatenate(chosen)
+    order = np.argsort(owner, kind="stable")
+    bounds = BANDS * np.searchsorted(owner[order], np.arange(len(lines) + 1))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[order].reshape(-1)))
+
+
 def line_signatures(docs: DataFrame) -> DataFrame:
     """(line, doc_id, pos, bands) for every line with a word; ``line`` is a 128-bit digest of its plain form.
 
-    ``bands`` is NULL for repeats within a batch and for lines without shingles.
+    ``bands`` is NULL for repeats within a batch.
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pack(rows: list[tuple], fresh: list[str]) -> pa.RecordBatch:
-            keys = band_keys(fresh)
-            of_row = [r[3] if r[3] is not None and len(fresh[r[3]]) >= SHINGLE_CHARS else None for r in rows]
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.binary()), ids.take(pa.array([r[1] for r in rows], pa.int64())), pa.array([r[2] for r in rows], pa.int32()), lists.take(pa.array(of_row, pa.int64()))],
+                [pa.array([r[0] for r in rows], pa.binary()), ids.take(pa.array([r[1] for r in rows], pa.int64())), pa.array([r[2] for r in rows], pa.int32()), signatures(fresh).take(pa.array([r[3] for r in rows], pa.int64()))],
                 ["line", "doc_id", "pos", "bands"],
             )
 
@@ -131,9 +146,9 @@ def line_signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(signed, schema)
 
 
-def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+def shingle_sets(lines: list[str], chars_each: int) -> list[np.ndarray]:
     """The distinct shingle hashes of every line, sorted."""
-    hashes, owner = shingle_hashes(lines)
+    hashes, owner = shingle_hashes(lines, chars_each)
     bounds = np.searchsorted(owner, np.arange(len(lines) + 1)).tolist()
     fresh = np.ones(len(hashes), bool)
     for a, b in zip(bounds[:-1], bounds[1:]):
@@ -143,13 +158,22 @@ def shingle_sets(lines: list[str]) -> list[np.ndarray]:
 
 
 def similar_lines(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links (i, j) that connect all lines similar enough by a length of shingles that both are compared by."""
+    links = []
+    for chars, longest in SHINGLES:
+        chosen = [i for i, line in enumerate(lines) if len(line) <= longest]
+        if len(chosen) > 1:
+            links += [(chosen[i], chosen[j]) for i, j in similar_sets(shingle_sets([lines[i] for i in chosen], chars), similarity)]
+    return links
+
+
+def similar_sets(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Links (i, j) that connect all lines whose shingle sets reach the similarity.
 
     Each line reached is compared with all lines not reached yet, so the work
     ends early when all are alike and no link is missed when they aren't.
     Sets hold the shingles' 64-bit hashes, sorted.
     """
-    sets = shingle_sets(lines)
     sizes = np.array([len(x) for x in sets])
     waiting = np.flatnonzero(sizes)
     links = []

@@ -112,8 +112,9 @@ def test_trie_walk_finds_planted_neighbours():
 def test_first_line_of_similar_ones_stays(docs, empty, texts):
     places = [(i, p, line_dedup.plain(line)) for i, t in enumerate(texts) for p, line in enumerate((t or "").split("\n")) if line.split()]
     shingles = [{x[a : a + 8] for a in range(len(x) - 7)} for _, _, x in places]
+    short = [{x[a : a + 4] for a in range(len(x) - 3)} if len(x) <= 128 else set() for _, _, x in places]
     close = lambda a, b: bool(a and b) and len(a & b) >= 0.8 * len(a | b)
-    label = components(len(places), lambda i, j: places[i][2] == places[j][2] or close(shingles[i], shingles[j]))
+    label = components(len(places), lambda i, j: places[i][2] == places[j][2] or close(shingles[i], shingles[j]) or close(short[i], short[j]))
     removed = {places[i][:2] for i in range(len(places)) if label[i] != i}
     for row in line_dedup.without_repeated_lines(docs).collect():
         text = texts[row.row.doc_id]
@@ -122,6 +123,17 @@ def test_first_line_of_similar_ones_stays(docs, empty, texts):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_one_changed_character_go(spark):
+    """Invented lines of 40 to 80 characters, each followed by a copy with another character in its middle."""
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in range(40, 81)]
+    lines.append("copyright 2023 by the example song archive inc")
+    edited = [x[: len(x) // 2] + "#" + x[len(x) // 2 + 1 :] for x in lines[:-1]] + [lines[-1].replace("2023", "2024")]
+    rows = [(0, "\n".join(lines), "", "", 1), (1, "\n".join(["only here", *edited]), "", "", 1)]
+    got = {r.row.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: "\n".join(lines), 1: "only here"}
+
+
 def test_contamination_equals_a_scan_of_all_windows(spark, docs, empty, texts):
     tokens = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     items = [(1, texts[0][:120]), (2, "a"), (3, None), (4, "..."), (5, texts[16].split("\n")[1]), (6, texts[16].split("\n")[1]), (7, "never seen words here")]
