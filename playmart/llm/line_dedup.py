@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import pair_blocks, task_of
-from playmart.llm.storage import bound_batches, documents, small_or_shuffled, written
+from playmart.llm.storage import bound_batches, documents, written
 from playmart.operators.components import component_labels
 
 SHINGLES = ((4, 128), (8, sys.maxsize))  # characters, a power of two, and the longest line compared by them
@@ -201,7 +201,7 @@ def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """(a, b): links between the candidates (block, first) of a block that are similar enough."""
     wanted = candidates.select("first").distinct().groupBy(F.col("first.doc_id").alias("of")).agg(F.collect_set("first.pos").alias("places"))
     texts = (
-        docs.select("doc_id", "text").join(small_or_shuffled(wanted), F.col("doc_id").eqNullSafe(F.col("of")))
+        docs.select("doc_id", "text").join(written(wanted, "line-places"), F.col("doc_id").eqNullSafe(F.col("of")))
         .select("doc_id", F.split("text", "\n").alias("all"), F.explode("places").alias("pos"))
         .select(F.struct("doc_id", "pos").alias("first"), F.get("all", F.col("pos")).alias("text"))
         .groupBy("first").agg(F.min("text").alias("text"))
@@ -252,7 +252,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``n_lines``, ``n_removed`` and the ``text`` that is left."""
-    joined = docs.select(F.struct("*").alias("row")).join(small_or_shuffled(repeated_lines(docs)), F.col("row.doc_id").eqNullSafe(F.col("of")), "left")
+    joined = docs.select(F.struct("*").alias("row")).join(written(repeated_lines(docs), "repeated-lines"), F.col("row.doc_id").eqNullSafe(F.col("of")), "left")
     split = joined.select("row", F.split("row.text", "\n").alias("lines"), F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("places"))
     return split.select(

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import link, pair_blocks
-from playmart.llm.storage import bound_batches, documents, small_or_shuffled, written
+from playmart.llm.storage import bound_batches, documents, written
 from playmart.operators.components import component_labels
 
 SHINGLE_WORDS = 4
@@ -171,7 +171,7 @@ def keep_representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
         rows = docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
         docs = written(rows.select("row.*"), "one-row-per-id")
     others = near_duplicates(docs, shingle_words, max_bits).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    dropped = small_or_shuffled(others.select(F.col("doc_id").alias("of")))
+    dropped = written(others.select(F.col("doc_id").alias("of")), "near-copies")
     return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.session import fresh_dir
 from playmart.sources.tables import read_table
@@ -28,13 +27,3 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def bound_batches(spark: SparkSession) -> None:
     """Let a batch of texts that goes to Python hold fewer rows than Spark's default, as texts can be long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
-
-
-def small_or_shuffled(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df``, written, with a broadcast hint only if it has at most ``max_rows`` narrow rows.
-
-    Spares the corpus a shuffle in joins with few rows; with more, the join
-    shuffles both sides. The result is the same.
-    """
-    table = written(df, "join-side")
-    return F.broadcast(table) if table.count() <= max_rows else table

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.blocks import pair_blocks, task_of
-from playmart.llm.storage import bound_batches, small_or_shuffled, written
+from playmart.llm.storage import bound_batches, written
 
 PLACE_BITS = 24
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
@@ -151,7 +151,7 @@ def repeated_stretches(docs: DataFrame, units: Units) -> DataFrame:
             docs_of = np.repeat(batch["doc"].to_numpy(), batch["asked"].value_lengths().to_numpy())
             yield pa.RecordBatch.from_arrays([*flat.flatten(), pa.array(docs_of), pa.array(contents, pa.binary())], ["minimiser", "run", "copies", "first", "windows", "doc", "content"])
 
-    texts = keyed.join(small_or_shuffled(asked, 300_000), F.col("doc") == F.col("of")).select("doc", "text", "asked").mapInArrow(
+    texts = keyed.join(written(asked, "asked-window-runs"), F.col("doc") == F.col("of")).select("doc", "text", "asked").mapInArrow(
         fetched, "minimiser long, run long, copies long, first long, windows long, doc long, content binary"
     )
     texts = written(texts.dropDuplicates(["minimiser", "run"]), "window-run-texts")

@@ -210,6 +210,17 @@ def test_repeated_word_passages_go(docs, empty, texts):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("remove", [suffix_dedup.remove_repeated_strings, substring_dedup.remove_repeated_passages, line_dedup.without_repeated_lines, simhash.keep_representatives])
+def test_what_to_remove_is_broadcast_only_below_the_threshold(spark, docs, remove):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = remove(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("rows_per_range", [4, 200_000])
 def test_shards_are_even_and_slots_gapless(docs, empty, texts, rows_per_range):
     rows = sharding.assign_shards(docs, 5, rows_per_range=rows_per_range).collect()
