@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import link, pair_blocks
-from playmart.llm.storage import bound_batches, documents, written
+from playmart.llm.storage import bound_batches, documents, ids_repeat, written
+from playmart.llm.window_runs import document_key
 from playmart.operators.components import component_labels
 
 SHINGLE_WORDS = 4
@@ -165,14 +166,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of every group of near copies, with its columns unchanged: the one with the least ``doc_id``.
 
-    Of several rows with one id, only the one with the least text is considered.
+    Rows equal in id and text are one document. Different texts are documents
+    of their own, also where they share an id or have none.
     """
-    if docs.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        rows = docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
-        docs = written(rows.select("row.*"), "one-row-per-id")
-    others = near_duplicates(docs, shingle_words, max_bits).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    name = F.col("doc_id")
+    if ids_repeat(docs):
+        docs = written(docs.dropDuplicates(["doc_id", "text"]), "distinct-documents")
+        name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", document_key().alias("document"))
+    others = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     dropped = written(others.select(F.col("doc_id").alias("of")), "near-copies")
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
+    return docs.join(dropped, name.eqNullSafe(F.col("of")), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,3 +27,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def bound_batches(spark: SparkSession) -> None:
     """Let a batch of texts that goes to Python hold fewer rows than Spark's default, as texts can be long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether two rows share a ``doc_id``, or both have none."""
+    return bool(docs.groupBy("doc_id").count().where("count > 1").limit(1).count())

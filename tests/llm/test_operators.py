@@ -99,6 +99,12 @@ def test_simhash_links_all_within_four_bits(docs, empty, texts):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_with_one_id_are_kept(spark, texts):
+    rows = [(i, texts[n], "", "", n) for i, n in ((7, 0), (7, -1), (7, -2), (None, -3), (None, -4), (None, 1), (7, -1))]
+    kept = simhash.keep_representatives(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n) for r in kept) == [(0, -4), (0, -3), (7, -2), (7, -1), (7, 0)]
+
+
 def test_trie_walk_finds_planted_neighbours():
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 2**63, 300, dtype=np.uint64)
