@@ -19,7 +19,8 @@ characters match only equal ones. With 12 bands of 5 values, a pair at similarit
 0.8 is a candidate with a chance of 0.99, and one at 0.9 with 0.9999.
 
 NULL texts stay NULL. Rows with the same ``doc_id`` and text count as one
-document given twice, and are changed alike.
+document given twice, and are changed alike. Different texts are documents of
+their own, also where they share an id or have none.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import pair_blocks, task_of
-from playmart.llm.storage import bound_batches, documents, written
+from playmart.llm.storage import bound_batches, documents, ids_repeat, written
+from playmart.llm.window_runs import document_key
 from playmart.operators.components import component_labels
 
 SHINGLES = ((4, 128), (8, sys.maxsize))  # characters, a power of two, and the longest line compared by them
@@ -252,7 +254,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``n_lines``, ``n_removed`` and the ``text`` that is left."""
-    joined = docs.select(F.struct("*").alias("row")).join(written(repeated_lines(docs), "repeated-lines"), F.col("row.doc_id").eqNullSafe(F.col("of")), "left")
+    name = F.struct("doc_id", document_key().alias("document")) if ids_repeat(docs) else F.col("doc_id")
+    places = written(repeated_lines(docs.select(name.alias("doc_id"), "text")), "repeated-lines")
+    joined = docs.select(F.struct("*").alias("row"), name.alias("name")).join(places, F.col("name").eqNullSafe(F.col("of")), "left")
     split = joined.select("row", F.split("row.text", "\n").alias("lines"), F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("places"))
     return split.select(

@@ -140,6 +140,13 @@ def test_lines_with_one_changed_character_go(spark):
     assert got == {0: "\n".join(lines), 1: "only here"}
 
 
+def test_lines_of_texts_with_one_id_are_told_apart(spark):
+    texts = [(1, "a line that two have\nfirst"), (2, "a line that two have\nsecond"), (2, "third\nfourth"), (None, "fifth\nsixth"), (None, "seventh\na line that two have"), (2, "third\nfourth")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame([(i, t, "", "", n) for n, (i, t) in enumerate(texts)], SCHEMA))
+    want = ["first", "second", "third\nfourth", "fifth\nsixth", "seventh\na line that two have", "third\nfourth"]
+    assert [r.text for r in sorted(got.collect(), key=lambda r: r.row.n)] == want
+
+
 def test_contamination_equals_a_scan_of_all_windows(spark, docs, empty, texts):
     tokens = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     items = [(1, texts[0][:120]), (2, "a"), (3, None), (4, "..."), (5, texts[16].split("\n")[1]), (6, texts[16].split("\n")[1]), (7, "never seen words here")]
