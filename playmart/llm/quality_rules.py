@@ -188,14 +188,19 @@ def keep_good(docs: DataFrame, rules=RULES, text: str = "text") -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its measures, whether it breaks a base rule, and the cascade's verdict."""
+    """Every document with its measures, whether it breaks a base rule, and the cascade's verdict.
+
+    The measures shown are needed for every row; the others are left to the
+    cascade, which skips them for rows that an earlier rule rejects.
+    """
     docs = documents(spark, tables_dir).select("doc_id", "text")
     order = by_rejection_per_cost(docs)
-    measured = docs.select("doc_id", *(make(F.col("text")).alias(name) for name, make in MEASURES.items()))
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measured = docs.select("doc_id", "text", *(MEASURES[name](F.col("text")).alias(name) for name in shown))
     base = [r for r in RULES if r.name in ("too_few_words", "repeated_words")]
-    broken = first_broken(order, F.col)
+    broken = first_broken(order, lambda name: F.col(name) if name in shown else MEASURES[name](F.col("text")))
     return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", *shown,
         first_broken(base, F.col).isNotNull().alias("base_failed"),
         broken.isNull().alias("kept"),
     )

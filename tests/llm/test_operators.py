@@ -267,6 +267,15 @@ def test_quality_measures_and_cascade(docs, empty, texts):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_report_leaves_measures_not_shown_to_the_cascade(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = quality_rules.quality_report(spark, str(tmp_path))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS n_words" in plan and "AS n_capitals" not in plan and "AS n_lines" not in plan
+    good = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
+    assert {r.doc_id for r in report.where("kept").collect()} == good
+
+
 def test_digest_of_ids_is_little_endian(docs, texts):
     path = bpe.tokenizer_file()
     row = next(bpe.digests(iter(bpe.encode_and_decode(docs.where("doc_id = 0"), path).toArrow().to_batches())))
