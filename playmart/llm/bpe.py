@@ -1,8 +1,8 @@
 """Byte-pair encoding through tables of distinct words, and decoding back.
 
 Spark splits each text into the words that the tokenizer would merge pieces
-in. In every batch of documents the distinct words form a table; each is
-encoded once, and the ids are joined back to the documents by the position of
+in. The distinct words form a table that a process keeps between its batches; each
+is encoded once, and the ids are joined back to the documents by the position of
 the words. Decoding joins ids to pieces the same way: the vocabulary is a table
 from id to bytes, and the joined bytes of a document are its text. Both work on
 one batch at a time and shuffle nothing, so a lost task only repeats its batch.
@@ -22,6 +22,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from playmart.llm.storage import bound_batches, documents
+from playmart.llm.storage import documents, small_batches
+from playmart.llm.word_table import WordTable, filled
 
 WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
@@ -71,14 +73,13 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def _definition(tokenizer_path: str) -> str:
+def read_definition(tokenizer_path: str) -> str:
     with open(tokenizer_path, encoding="utf-8") as file:
         return file.read()
 
 
 def split_words(docs: DataFrame, special: list[str]) -> DataFrame:
     """(doc_id, words, text): the words of every row, or its text where the tokenizer has to split it."""
-    bound_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     unusual = text.rlike("|".join([r"\p{Cn}", *(r"\Q" + t + r"\E" for t in special)]))
     return docs.select(
@@ -88,39 +89,36 @@ def split_words(docs: DataFrame, special: list[str]) -> DataFrame:
     )
 
 
+class Encoder:
+    """A tokenizer with the distinct words met so far. Its own threads are off, as Spark runs a process on every core."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.special = Tokenizer.from_str(definition), _special_tokens(definition)
+        self.words = WordTable(lambda words: _encode_words(self.tokenizer, words))
+
+    def encode(self, batch: pa.RecordBatch) -> pa.ListArray:
+        """The ids of every row of (words, text); the tokenizer splits the text of rows without words."""
+        return self.words.ids_of_rows(filled(batch["words"], lambda row: _split_by_tokenizer(self.tokenizer, self.special, batch["text"][row].as_py())))
+
+
+#: The encoder of a definition, made once a process.
+encoder_of = lru_cache(maxsize=1)(Encoder)
+
+
 def _encoder(spark: SparkSession, definition: str) -> Step:
     """From batches of (doc_id, words, text) to (doc_id, ids)."""
-    special = _special_tokens(definition)
     shared = spark.sparkContext.broadcast(definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        for batch in batches:
-            words = batch["words"]
-            lengths = words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            starts = np.cumsum(lengths) - lengths
-            flat = [words.flatten()]
-            end = int(lengths.sum())
-            for row in np.flatnonzero(words.is_null().to_numpy(zero_copy_only=False)):
-                own = _split_by_tokenizer(tokenizer, special, batch["text"][int(row)].as_py())
-                starts[row], lengths[row] = end, len(own)
-                end += len(own)
-                flat.append(pa.array(own, flat[0].type))
-            table = pa.concat_arrays(flat).dictionary_encode()
-            ids = _encode_words(tokenizer, table.dictionary).take(table.indices)
-            bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]) if len(ids) else np.zeros(1, np.int64)
-            joined = ids.flatten()
-            if len(flat) > 1:  # those rows' words stand at the end; bring all into row order
-                pieces = [joined[int(bounds[a]) : int(bounds[a + n])] for a, n in zip(starts, lengths)]
-                joined = pa.concat_arrays(pieces)
-            counts = bounds[starts + lengths] - bounds[starts]
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, joined)], ["doc_id", "ids"])
+        encoder = encoder_of(shared.value)
+        for batch in small_batches(batches):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], encoder.encode(batch)], ["doc_id", "ids"])
 
     return encoded
 
 
-def _pieces(definition: str) -> list[bytes]:
+def byte_pieces(definition: str) -> list[bytes]:
     """The bytes of every id. Byte-level vocabularies write each byte as a printable character."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -133,7 +131,7 @@ def _pieces(definition: str) -> list[bytes]:
 
 def _decoder(spark: SparkSession, definition: str) -> Step:
     """Adds the text of the ids. The table from id to piece is as large as the vocabulary, so every task gets it whole."""
-    shared = spark.sparkContext.broadcast(_pieces(definition))
+    shared = spark.sparkContext.broadcast(byte_pieces(definition))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.large_binary())
@@ -156,7 +154,7 @@ TEXT = T.StructField("text", T.StringType())
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, ids) for every row; ids are those of the tokenizer without added special tokens."""
-    definition = _definition(tokenizer_path)
+    definition = read_definition(tokenizer_path)
     split = split_words(docs, _special_tokens(definition))
     return split.mapInArrow(_encoder(docs.sparkSession, definition), T.StructType([docs.schema["doc_id"], IDS]))
 
@@ -166,7 +164,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Bytes that are no valid UTF-8 become replacement characters.
     """
-    step = _decoder(encoded.sparkSession, _definition(tokenizer_path))
+    step = _decoder(encoded.sparkSession, read_definition(tokenizer_path))
     return encoded.select("doc_id", "ids").mapInArrow(step, T.StructType([encoded.schema["doc_id"], IDS, TEXT]))
 
 
@@ -176,7 +174,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, then: Step | None =
     Both steps run in one Python process a task. ``then`` may turn the batches
     into others, of ``doc_id`` and ``fields``, before they leave it.
     """
-    definition = _definition(tokenizer_path)
+    definition = read_definition(tokenizer_path)
     encoder, decoder = _encoder(docs.sparkSession, definition), _decoder(docs.sparkSession, definition)
     steps = (lambda batches: then(decoder(encoder(batches)))) if then else (lambda batches: decoder(encoder(batches)))
     return split_words(docs, _special_tokens(definition)).mapInArrow(steps, T.StructType([docs.schema["doc_id"], *fields]))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import fresh_dir
@@ -32,3 +35,11 @@ def bound_batches(spark: SparkSession) -> None:
 def ids_repeat(docs: DataFrame) -> bool:
     """Whether two rows share a ``doc_id``, or both have none."""
     return bool(docs.groupBy("doc_id").count().where("count > 1").limit(1).count())
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``max_bytes``, so that a task's memory doesn't follow the size of Spark's batches."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * max_bytes // max(batch.nbytes, max_bytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
