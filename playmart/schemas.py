@@ -151,3 +151,52 @@ SONGPLAYS = LakeTable(
 )
 
 LAKE_TABLES = {t.name: t for t in (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)}
+
+# Tables for analysis that a lake may hold besides the five above.
+USERS_HISTORY = LakeTable(
+    "users_history",
+    T.StructType(
+        [
+            T.StructField("user_id", T.StringType()),
+            T.StructField("level", T.StringType()),
+            T.StructField("valid_from", T.TimestampType()),
+            T.StructField("valid_to", T.TimestampType()),
+            T.StructField("plays", T.LongType()),
+        ]
+    ),
+    grain=("user_id", "valid_from"),
+)
+
+SONGPLAYS_WIDE = LakeTable(
+    "songplays_wide",
+    T.StructType(
+        [
+            T.StructField("start_time", T.TimestampType()),
+            T.StructField("user_id", T.StringType()),
+            T.StructField("session_id", T.LongType()),
+            T.StructField("level", T.StringType()),
+            T.StructField("song_id", T.StringType()),
+            T.StructField("title", T.StringType()),
+            T.StructField("duration", T.DoubleType()),
+            T.StructField("release_year", T.IntegerType()),
+            T.StructField("artist_id", T.StringType()),
+            T.StructField("artist_name", T.StringType()),
+            T.StructField("artist_location", T.StringType()),
+            T.StructField("first_name", T.StringType()),
+            T.StructField("last_name", T.StringType()),
+            T.StructField("gender", T.StringType()),
+            T.StructField("hour", T.IntegerType()),
+            T.StructField("weekday", T.StringType()),
+            T.StructField("year", T.IntegerType()),
+            T.StructField("month", T.IntegerType()),
+        ]
+    ),
+    grain=("start_time", "user_id", "session_id"),
+    partition_by=("year", "month"),
+)
+
+DAILY_LISTENERS = LakeTable(
+    "daily_listeners",
+    T.StructType([T.StructField("date", T.DateType()), T.StructField("sketch", T.BinaryType())]),
+    grain=("date",),
+)
