@@ -267,3 +267,36 @@ def kept_events(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/events").select(*listed, *rest)
 
 
+# ------------------------------------------------------------ upgrades
+
+def upgrade_outcomes(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Join each view of the upgrade page to the user's submissions in the 24 hours after it.
+
+    Views wait in streaming state. One without a submission is emitted with a
+    NULL as soon as the watermark has passed its 24 hours. Rows of all pages
+    move the watermark on, so the page is looked at together with the time:
+    a filter on the page alone would be applied before the watermark is taken.
+    """
+    known = stream.where(F.col("ts").isNotNull() & known_user()).withColumn("at", epoch_ms_to_timestamp("ts")).withWatermark("at", LATENESS)
+
+    def seen(page: str) -> DataFrame:
+        return known.where(F.when(F.col("at").isNotNull(), F.col("page")) == page)
+
+    views = seen("Upgrade").select("userId", F.col("at").alias("viewed_at"))
+    submitted = seen("Submit Upgrade").select(F.col("userId").alias("user"), F.col("at").alias("submitted_at"))
+    in_time = F.expr("userId = user AND submitted_at >= viewed_at AND submitted_at <= viewed_at + INTERVAL 24 HOURS")
+    return _run(views.join(submitted, in_time, "left_outer").select("userId", "viewed_at", "submitted_at"), checkpoint, _batch_writer(out))
+
+
+def upgrade_views(log: DataFrame) -> DataFrame:
+    """(userId, viewed_at) for every instant at which a user saw the upgrade page."""
+    seen = log.where((F.col("page") == "Upgrade") & F.col("ts").isNotNull() & known_user())
+    return seen.select("userId", epoch_ms_to_timestamp("ts").alias("viewed_at")).distinct()
+
+
+def views_with_outcome(views: DataFrame, out: str) -> DataFrame:
+    """Each of ``views`` with its earliest submission and ``outcome``: submitted, abandoned, or open if the stream still waits."""
+    emitted = views.sparkSession.read.schema("userId string, viewed_at timestamp, submitted_at timestamp").parquet(out)
+    first = emitted.groupBy("userId", "viewed_at").agg(F.min("submitted_at").alias("submitted_at"), F.lit(True).alias("_emitted"))
+    outcome = F.when(F.col("submitted_at").isNotNull(), "submitted").when(F.col("_emitted"), "abandoned").otherwise("open")
+    return views.join(first, ["userId", "viewed_at"], "left").select("userId", "viewed_at", "submitted_at", outcome.alias("outcome"))
