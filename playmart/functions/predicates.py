@@ -32,8 +32,8 @@ def stripped(col: str) -> Column:
 
 
 def is_blank(col: str) -> Column:
-    """A string that is empty after trimming white space."""
-    return stripped(col) == ""
+    """A string without any character other than white space."""
+    return ~F.col(col).rlike(r"(?U)\S")
 
 
 def normal_form(col: str) -> Column:

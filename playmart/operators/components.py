@@ -11,7 +11,8 @@ Both steps keep the components and never add edges. The rounds grow with the
 logarithm of the longest chain and run until nothing changes, so there is no
 limit on a chain's length. Each round aggregates the minimum per node (reduced
 on the map side, so a node with very many neighbours is no hot task) and joins
-it back, which adaptive execution can split. Edges are cut from their lineage
+it back; as the minima are a table of their own by then, adaptive execution can
+split the join where a node has very many neighbours. Edges are cut from their lineage
 with reliable checkpoints in the shared checkpoint folder.
 """
 
@@ -25,7 +26,7 @@ from playmart.session import ensure_checkpoint_dir
 
 def _least_around(edges: DataFrame) -> DataFrame:
     """(u, v, m): every edge with the least node of u and its neighbours."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     return edges.join(least, "u").select("u", "v", F.least("u", "m").alias("m"))
 
 

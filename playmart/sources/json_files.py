@@ -12,7 +12,7 @@ callers can pass ``mode="FAILFAST"`` or other reader options to change that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,15 +60,20 @@ def read_log_files(spark: SparkSession, root: str, schema: T.StructType | None =
     return _reader(spark, schema, False, **options).json(f"{root.rstrip('/')}/{LOG_GLOB}")
 
 
+def _bare(line: str) -> Column:
+    """The text without the white space that JSON allows around a value."""
+    return F.trim(line, F.lit(" \t\r\n"))
+
+
 def _records(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """One row per JSON line in any file under ``root``, with the file's path from ``root``'s last folder on.
 
     A value of another type leaves its field NULL; a line that is no complete
-    JSON object leaves every field NULL.
+    JSON object, an empty one included, leaves every field NULL.
     """
     lines = (
         spark.read.option("recursiveFileLookup", "true").text(root)
-        .select(F.trim("value").alias("line"), F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")).alias("path")).where("line != ''")
+        .select(_bare("value").alias("line"), F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")).alias("path"))
     )
     folder = root.rstrip("/").rsplit("/", 1)[-1]
     whole = F.col("line").startswith("{") & F.try_parse_json("line").isNotNull()
@@ -97,7 +102,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """
     numbers = {f.name: f.dataType for f in LOG_SCHEMA if isinstance(f.dataType, T.NumericType)}
     kinds = lambda kind: r"^(VOID|BIGINT|DECIMAL.*|DOUBLE)$" if isinstance(kind, T.FractionalType) else r"^(VOID|BIGINT)$"
-    parsed = lines.withColumn("_v", F.when(F.trim("line").startswith("{"), F.try_parse_json("line")))
+    parsed = lines.withColumn("_v", F.when(_bare("line").startswith("{"), F.try_parse_json("line")))
     faults = [
         F.when(~F.schema_of_variant(F.variant_get("_v", f"$.{name}", "variant")).rlike(kinds(kind)), F.struct(F.lit("mistyped").alias("reason"), F.lit(name).alias("field")))
         for name, kind in numbers.items()

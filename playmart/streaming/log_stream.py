@@ -15,7 +15,10 @@ value of a group is its row from the latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -155,27 +158,33 @@ def daily_listeners_so_far(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ per user
 
+USER_ORDER = [("ts", False), "level", "firstName", "lastName", "gender"]
+USER_STATE = "userId string, ts bigint, level string, firstName string, lastName string, gender string, version bigint"
+
+
 def users_latest(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Upsert users batch by batch: each batch writes its users' latest play."""
+    """Keep one users table current: each batch upserts the users of its plays.
+
+    A later play wins, however late it arrives. Versions of the table take turns
+    in two folders, so a batch that fails or is replayed always starts from the
+    whole table before it.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        staged = plays(batch).where(F.col("userId").isNotNull())
-        latest = keep_first(
-            staged, ["userId"], [("ts", False), "level", "firstName", "lastName", "gender"],
-            ["ts", "firstName", "lastName", "gender", "level"],
-        )
-        latest.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        before = lake.read_if_written(spark, f"{out}/users_{(batch_id + 1) % 2}", USER_STATE).drop("version")
+        seen = plays(batch).where(F.col("userId").isNotNull()).select(*before.columns)
+        merged = keep_first(before.unionByName(seen), ["userId"], USER_ORDER)
+        merged.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{out}/users_{batch_id % 2}")
 
     return _run(stream, checkpoint, sink)
 
 
 def current_users(spark: SparkSession, out: str) -> DataFrame:
-    """The users table: for each user, the attributes of the latest play seen."""
-    rows = spark.read.schema(
-        "userId string, ts bigint, firstName string, lastName string, gender string, level string, batch_id bigint"
-    ).parquet(out)
-    best = keep_first(rows, ["userId"], [("ts", False), "level", "firstName", "lastName", "gender"])
-    return best.select(
+    """The users table as of the last batch: for each user, the attributes of the latest play."""
+    versions = [lake.read_if_written(spark, f"{out}/users_{n}", USER_STATE) for n in (0, 1)]
+    newest = max(versions, key=lambda v: v.agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0])
+    return newest.select(
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     )
@@ -237,34 +246,44 @@ def dedup_events(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery
     """Keep each event once, from the least file name among its copies.
 
     Copies arrive at most one file date apart, so a batch only checks kept
-    events whose time lies within the lateness bound of its own.
+    events whose time lies within the lateness bound of its own. Where a later
+    batch brings a copy from a lesser file, that copy is added and the one kept
+    so far is listed as superseded.
     """
     spark = stream.sparkSession
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(f"{out}/events")
+    for name in ("events", "superseded"):
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(f"{out}/{name}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         first = keep_first(batch, EVENT_COLUMNS, ["source_file"], ["source_file"])
         lo = batch.agg(F.min("ts")).first()[0]
-        kept = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/events")
+        kept = _kept(spark, out)
         if lo is not None:
             kept = kept.where(F.col("ts").isNull() | (F.col("ts") >= F.lit(lo - LATENESS_MS)))
-        seen = kept.select(*EVENT_COLUMNS)
-        cond = None
-        for c in EVENT_COLUMNS:
-            eq = first[c].eqNullSafe(seen[c])
-            cond = eq if cond is None else cond & eq
-        fresh = first.join(seen, cond, "left_anti")
-        staged = f"{out}/staging/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(staged)
-        spark.read.schema(LOG_SCHEMA).parquet(staged).write.mode("append").parquet(f"{out}/events")
+        found = first.join(kept.select(*EVENT_COLUMNS, F.col("source_file").alias("_kept"), F.lit(True).alias("_known")).alias("k"), _same_event(first, "k"), "left")
+        better = found.where(F.col("_known").isNull() | (first["source_file"] < F.col("_kept")))
+        fresh = _staged(better.select(*(first[c] for c in LOG_SCHEMA.fieldNames()), "_kept", "_known"), "fresh-events")
+        fresh.where("_known").withColumn("source_file", F.col("_kept")).select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(f"{out}/superseded")
+        fresh.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(f"{out}/events")
 
     return _run(stream, checkpoint, sink)
 
 
+def _same_event(events: DataFrame, other: str, columns: list[str] = EVENT_COLUMNS) -> Column:
+    return reduce(and_, (events[c].eqNullSafe(F.col(f"{other}.{c}")) for c in columns))
+
+
+def _kept(spark: SparkSession, out: str) -> DataFrame:
+    """Events kept so far, without superseded copies, of which there are few."""
+    events = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/events")
+    superseded = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/superseded")
+    return events.join(superseded.alias("s"), _same_event(events, "s", LOG_SCHEMA.fieldNames()), "left_anti")
+
+
 def kept_events(spark: SparkSession, out: str) -> DataFrame:
     listed = ["ts", "userId", "sessionId", "itemInSession", "page", "song", "artist", "level", "source_file"]
     rest = [c for c in LOG_SCHEMA.fieldNames() if c not in listed]
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/events").select(*listed, *rest)
+    return _kept(spark, out).select(*listed, *rest)
 
 
 # ------------------------------------------------------------ upgrades

@@ -133,3 +133,41 @@ def test_sessions_close_when_the_watermark_passes(spark):
         ("2", 5 * DAY + half_hour, 5 * DAY + half_hour, 1, 1, False),
     ]
     assert spark.read.parquet(f"{out}/out").count() == 2
+
+
+def test_users_table_is_whole_after_every_batch(spark, deliveries):
+    _, _, folder = deliveries
+    root = session.fresh_dir(spark, "stream")
+    S.users_latest(S.log_stream(spark, folder, 1), f"{root}/u", f"{root}/c").awaitTermination()
+    sizes = {spark.read.parquet(f"{root}/u/users_{n}").agg(F.max("version"), F.count("userId")).first() for n in (0, 1)}
+    assert {n for _, n in sizes} <= {2, 3} and S.current_users(spark, f"{root}/u").count() == 3
+
+
+def test_least_file_name_wins_across_batches(spark):
+    """Made-up copies of one event in three batches."""
+    session.prepare(spark)
+    root, out = session.fresh_dir(spark, "deliveries"), session.fresh_dir(spark, "stream")
+    files = ["2018-11-01-events-00002", "2018-11-01-events-00001", "2018-11-02-events-00000"]
+    for number, name in enumerate(files):
+        line = _line(0, 1, 1, 1, 0, "Intro", "Ann") | {"source_file": name}
+        spark.createDataFrame([line, line], LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/{number}")
+    S.dedup_events(S.log_stream(spark, root, files_per_trigger=1), f"{out}/o", f"{out}/c").awaitTermination()
+    assert [r.source_file for r in S.kept_events(spark, f"{out}/o").collect()] == [files[1]]
+
+
+def test_upgrade_views_are_followed_for_a_day(spark):
+    """Made-up views and submissions; the last day's line only moves the watermark."""
+    look = lambda day, at, user, page: _line(day, at, user, 1, 0, None, None, page=page)
+    days = [
+        [look(0, 0, 1, "Upgrade"), look(0, 0, 1, "Upgrade"), look(0, 5, 2, "Upgrade"), look(0, 0, 3, "Upgrade"), look(0, 9, "", "Upgrade")],
+        [look(1, 0, 1, "Submit Upgrade"), look(0, 7, 1, "Submit Upgrade"), look(1, 6, 2, "Submit Upgrade"), look(2, 0, 4, "Upgrade")],
+        [look(6, 0, 5, "Home")],
+    ]
+    session.prepare(spark)
+    root, out = session.fresh_dir(spark, "deliveries"), session.fresh_dir(spark, "stream")
+    for number, rows in enumerate(days):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/{number}")
+    S.upgrade_outcomes(S.log_stream(spark, root, files_per_trigger=1), f"{out}/o", f"{out}/c").awaitTermination()
+    log = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(root)
+    got = S.views_with_outcome(S.upgrade_views(log), f"{out}/o").select("userId", F.unix_millis("submitted_at") - T0, "outcome").collect()
+    assert sorted(map(tuple, got)) == [("1", 7, "submitted"), ("2", None, "abandoned"), ("3", None, "abandoned"), ("4", None, "open")]
