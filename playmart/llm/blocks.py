@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.storage import written
+
 BLOCK_ROWS = 20_000
 
 
@@ -16,11 +18,12 @@ def pair_blocks(rows: DataFrame, key: str, item: str, block_rows: int = BLOCK_RO
     ``block_rows`` rows is one block. A larger one is dealt into parts by a
     hash of ``item``, and each two parts make a block: no block has more than
     about twice ``block_rows`` rows, however large the key. Keys are counted
-    by a partial aggregate and joined back, and adaptive execution splits that
-    join where a key is hot. ``rows`` is read twice, so it should be a written
-    table or cheap to derive from one.
+    by a partial aggregate, and the counts are written before they are joined
+    back, so that adaptive execution can split the join where a key is hot.
+    ``rows`` is read twice, so it should be a written table or cheap to derive
+    from one.
     """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    sizes = written(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "key-sizes")
     parts = F.ceil(F.col("_n") / block_rows).cast("int")
     mine = F.pmod(F.xxhash64(item), parts).cast("int")
     return (

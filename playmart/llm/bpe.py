@@ -102,8 +102,10 @@ class Encoder:
         return self.words.ids_of_rows(filled(batch["words"], lambda row: _split_by_tokenizer(self.tokenizer, self.special, batch["text"][row].as_py())))
 
 
-#: The encoder of a definition, made once a process.
-encoder_of = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """The encoder of a definition, made once a process."""
+    return Encoder(definition)
 
 
 def _encoder(spark: SparkSession, definition: str) -> Step:
@@ -152,9 +154,19 @@ IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
 TEXT = T.StructField("text", T.StringType())
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, ids) for every row; ids are those of the tokenizer without added special tokens."""
+def without_special_tokens(definition: str) -> str:
+    """The tokenizer's definition for texts in which the names of special tokens are plain text."""
+    return json.dumps(json.loads(definition) | {"added_tokens": []})
+
+
+def encode(docs: DataFrame, tokenizer_path: str, special_tokens: bool = True) -> DataFrame:
+    """(doc_id, ids) for every row; ids are those of the tokenizer without added special tokens.
+
+    The names of special tokens in a text give their ids, or those of plain
+    text if ``special_tokens`` is off.
+    """
     definition = read_definition(tokenizer_path)
+    definition = definition if special_tokens else without_special_tokens(definition)
     split = split_words(docs, _special_tokens(definition))
     return split.mapInArrow(_encoder(docs.sparkSession, definition), T.StructType([docs.schema["doc_id"], IDS]))
 

@@ -1,22 +1,19 @@
 """Removing repeated and slightly changed lines across documents.
 
-Every line gets a MinHash signature of its eight-character shingles in one
-pass over the corpus. Signatures are cut into bands; lines that agree in a band
-are candidates, and their true Jaccard similarity is computed from the texts.
-Lines at 0.8 or more are linked, and a distributed union-find follows the links.
-Of each component the first line stays (least ``doc_id``, then position).
-
-One changed character alters eight of these shingles, too large a share of a
-short line. Lines of up to 128 characters are therefore also compared by
-four-character shingles: one changed character in the middle then links from 39
-characters on, two neighbouring ones from 48. Longer lines are not, as unrelated
-ones have many four-character shingles in common.
+Every line gets a MinHash signature of its four-character shingles in one pass
+over the corpus. Signatures are cut into bands; lines that agree in a band are
+candidates, and the true Jaccard similarity of their shingles is computed from
+the texts. Lines at 0.8 or more are linked, and a distributed union-find follows
+the links. Of each component the first line stays (least ``doc_id``, then
+position). One changed character in the middle of a line links from 39
+characters on.
 
 Equal lines are reduced to one before any comparison, so a line that a third of
 the corpus shares is one candidate. White space at the ends, its amount, and
 case are ignored. Lines without words always stay, and lines shorter than four
-characters match only equal ones. With 12 bands of 5 values, a pair at similarity
-0.8 is a candidate with a chance of 0.99, and one at 0.9 with 0.9999.
+characters match only equal ones. With 8 bands of 5 values, a pair at similarity
+0.8 is a candidate with a chance of 0.96, one at 0.85 with 0.99 and one at 0.9
+with 0.9994.
 
 NULL texts stay NULL. Rows with the same ``doc_id`` and text count as one
 document given twice, and are changed alike. Different texts are documents of
@@ -25,7 +22,6 @@ their own, also where they share an id or have none.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,16 +32,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import pair_blocks, task_of
-from playmart.llm.storage import bound_batches, documents, ids_repeat, written
+from playmart.llm.storage import documents, ids_repeat, release, small_batches, written
 from playmart.llm.window_runs import document_key
 from playmart.operators.components import component_labels
 
-SHINGLES = ((4, 128), (8, sys.maxsize))  # characters, a power of two, and the longest line compared by them
-BANDS = 12
+SHINGLE_CHARS = 4  # a power of two
+BANDS = 8
 BAND_VALUES = 5
 SIMILARITY = 0.8
 CHARS_AT_ONCE = 250_000
 LINES_PER_BLOCK = 2000
+ALL_PAIRS_UP_TO = 16
+PAIR_BITS = 20
+SHINGLES_AT_ONCE = 4_000_000
 EMPTY = np.uint32(0xFFFFFFFF)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,18 +54,18 @@ def plain(line: str) -> str:
     return " ".join(line.split()).lower()
 
 
-def shingle_hashes(lines: list[str], chars_each: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every shingle of every line, and each one's line number."""
     chars = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     lengths = np.array([len(x) for x in lines], np.int64)
     starts = np.cumsum(lengths) - lengths
-    counts = np.maximum(lengths - chars_each + 1, 0)
+    counts = np.maximum(lengths - SHINGLE_CHARS + 1, 0)
     owner = np.repeat(np.arange(len(lines)), counts)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)
     if not len(at):
         return np.zeros(0, np.uint64), owner
     rolled, span = chars, 1
-    while span < chars_each:
+    while span < SHINGLE_CHARS:
         rolled = rolled[:-span] * np.uint64(pow(int(MIX), span, 1 << 64)) + rolled[span:]
         span *= 2
     rolled ^= rolled >> np.uint64(29)
@@ -75,13 +74,13 @@ def shingle_hashes(lines: list[str], chars_each: int) -> tuple[np.ndarray, np.nd
     return rolled[at], owner
 
 
-def band_keys(lines: list[str], chars_each: int) -> np.ndarray:
+def band_keys(lines: list[str]) -> np.ndarray:
     """One key for each line and band. Each shingle falls in one bin; a bin's least hash is a value.
 
     An empty bin takes the value of the next filled one, altered by the distance.
     """
     bins = BANDS * BAND_VALUES
-    hashes, owner = shingle_hashes(lines, chars_each)
+    hashes, owner = shingle_hashes(lines)
     values = np.full(len(lines) * bins, EMPTY)
     place = ((hashes >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)
     np.minimum.at(values, owner * bins + place.astype(np.int64), (hashes & np.uint64(0x7FFFFFFF)).astype(np.uint32))
@@ -90,7 +89,7 @@ def band_keys(lines: list[str], chars_each: int) -> np.ndarray:
     while (empty := (values == EMPTY) & some[:, None]).any():
         after = np.roll(values, -1, axis=1)
         values = np.where(empty & (after != EMPTY), (after + np.uint32(0x9E3779B1)) & np.uint32(0x7FFFFFFF), values)
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64) + np.uint64(BANDS * chars_each), (len(lines), 1))
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for k in range(BAND_VALUES):
         keys = (keys ^ values[:, k::BAND_VALUES].astype(np.uint64)) * MIX
         keys ^= keys >> np.uint64(31)
@@ -98,14 +97,10 @@ def band_keys(lines: list[str], chars_each: int) -> np.ndarray:
 
 
 def signatures(lines: list[str]) -> pa.ListArray:
-    """The band keys of every line, for each length of shingles that it is compared by."""
-    lengths = np.array([len(x) for x in lines], np.int64)
-    chosen = [np.flatnonzero((lengths >= chars) & (lengths <= longest)) for chars, longest in SHINGLES]
-    keys = np.concatenate([band_keys([lines[i] for i in some], chars) for some, (chars, _) in zip(chosen, SHINGLES)])
-    owner = np.concatenate(chosen)
-    order = np.argsort(owner, kind="stable")
-    bounds = BANDS * np.searchsorted(owner[order], np.arange(len(lines) + 1))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[order].reshape(-1)))
+    """The band keys of every line; lines shorter than a shingle have none."""
+    some = np.array([len(x) >= SHINGLE_CHARS for x in lines], bool)
+    bounds = np.append(0, np.cumsum(BANDS * some))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(band_keys([x for x, long in zip(lines, some) if long]).reshape(-1)))
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
@@ -121,7 +116,7 @@ def line_signatures(docs: DataFrame) -> DataFrame:
                 ["line", "doc_id", "pos", "bands"],
             )
 
-        for batch in batches:
+        for batch in small_batches(batches, 16 << 20):
             ids, seen, rows, fresh, size = batch["doc_id"], set(), [], [], 0
             for row, text in enumerate(batch["text"]):
                 for pos, line in enumerate((text.as_py() or "").split("\n")):
@@ -144,29 +139,63 @@ def line_signatures(docs: DataFrame) -> DataFrame:
     schema = T.StructType([
         T.StructField("line", T.BinaryType()), docs.schema["doc_id"], T.StructField("pos", T.IntegerType()), T.StructField("bands", T.ArrayType(T.LongType())),
     ])
-    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(signed, schema)
 
 
-def shingle_sets(lines: list[str], chars_each: int) -> list[np.ndarray]:
-    """The distinct shingle hashes of every line, sorted."""
-    hashes, owner = shingle_hashes(lines, chars_each)
-    bounds = np.searchsorted(owner, np.arange(len(lines) + 1)).tolist()
-    fresh = np.ones(len(hashes), bool)
-    for a, b in zip(bounds[:-1], bounds[1:]):
+def shingle_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of all lines, sorted within each, and where each line's begin and end."""
+    hashes, owner = shingle_hashes(lines)
+    bounds = np.searchsorted(owner, np.arange(len(lines) + 1))
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         hashes[a:b].sort()
+    fresh = np.ones(len(hashes), bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return [hashes[a:b][fresh[a:b]] for a, b in zip(bounds[:-1], bounds[1:])]
-
-
-def similar_lines(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
-    """Links (i, j) that connect all lines similar enough by a length of shingles that both are compared by."""
-    links = []
-    for chars, longest in SHINGLES:
-        chosen = [i for i, line in enumerate(lines) if len(line) <= longest]
-        if len(chosen) > 1:
-            links += [(chosen[i], chosen[j]) for i, j in similar_sets(shingle_sets([lines[i] for i in chosen], chars), similarity)]
-    return links
+    return hashes[fresh], np.append(0, np.cumsum(fresh))[bounds]
+
+
+def similar_pairs(hashes: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """Which of the pairs of lines reach the similarity. Hashes that both lines of a pair have stand side by side once sorted."""
+    sizes, alike = np.diff(bounds), np.zeros(len(left), bool)
+    near = np.flatnonzero(np.minimum(sizes[left], sizes[right]) >= np.maximum(similarity * np.maximum(sizes[left], sizes[right]), 1))
+    ends = np.cumsum(sizes[left[near]] + sizes[right[near]])
+    at = 0
+    while at < len(near):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, min(np.searchsorted(ends, before + SHINGLES_AT_ONCE), at + (1 << PAIR_BITS)))
+        some = near[at:to]
+        line, pair = np.concatenate([left[some], right[some]]), np.tile(np.arange(len(some)), 2)
+        counts = sizes[line]
+        places = np.arange(counts.sum()) + np.repeat(bounds[line] - (np.cumsum(counts) - counts), counts)
+        keys = np.sort((np.repeat(pair, counts).astype(np.uint64) << np.uint64(64 - PAIR_BITS)) | (hashes[places] >> np.uint64(PAIR_BITS)))
+        common = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(64 - PAIR_BITS)).astype(np.int64), minlength=len(some))
+        alike[some] = common >= similarity * (sizes[left[some]] + sizes[right[some]] - common)
+        at = to
+    return alike
+
+
+def similar_lines(lines: list[str], blocks: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between similar lines of a block. ``numbers`` are the lines of ``blocks``, which are sorted.
+
+    Small blocks have all their pairs compared at once, each pair once however
+    many blocks hold it. Larger ones are searched from line to line.
+    """
+    hashes, bounds = shingle_sets(lines)
+    starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if len(blocks) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(starts, len(blocks)))
+    pairs = [np.zeros((0, 2), np.int64)]
+    for size in range(2, ALL_PAIRS_UP_TO + 1):
+        members = numbers[starts[sizes == size][:, None] + np.arange(size)]
+        one, other = np.triu_indices(size, 1)
+        pairs.append(np.column_stack([members[:, one].reshape(-1), members[:, other].reshape(-1)]))
+    pairs = np.sort(np.concatenate(pairs), axis=1)
+    left, right = np.divmod(np.unique(pairs[:, 0] * max(len(lines), 1) + pairs[:, 1]), max(len(lines), 1))
+    alike = similar_pairs(hashes, bounds, left, right)
+    links = [np.column_stack([left[alike], right[alike]])]
+    for start, size in zip(starts[sizes > ALL_PAIRS_UP_TO].tolist(), sizes[sizes > ALL_PAIRS_UP_TO].tolist()):
+        members = numbers[start : start + size]
+        found = similar_sets([hashes[bounds[n] : bounds[n + 1]] for n in members], SIMILARITY)
+        links.append(members[np.array(found, np.int64).reshape(-1, 2)])
+    return tuple(np.concatenate(links).T)
 
 
 def similar_sets(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -199,63 +228,65 @@ def similar_sets(sets: list[np.ndarray], similarity: float) -> list[tuple[int, i
     return links
 
 
-def _verified(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """(a, b): links between the candidates (block, first) of a block that are similar enough."""
-    wanted = candidates.select("first").distinct().groupBy(F.col("first.doc_id").alias("of")).agg(F.collect_set("first.pos").alias("places"))
+def _verified(candidates: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): links between the candidates (block, id) of a block that are similar enough."""
+    places = distinct.join(candidates.select("id").distinct(), "id").groupBy(F.col("first.doc_id").alias("of")).agg(F.collect_list(F.struct("id", "first.pos")).alias("places"))
+    places = written(places, "line-places")
     texts = (
-        docs.select("doc_id", "text").join(written(wanted, "line-places"), F.col("doc_id").eqNullSafe(F.col("of")))
-        .select("doc_id", F.split("text", "\n").alias("all"), F.explode("places").alias("pos"))
-        .select(F.struct("doc_id", "pos").alias("first"), F.get("all", F.col("pos")).alias("text"))
-        .groupBy("first").agg(F.min("text").alias("text"))
+        docs.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("of")))
+        .select(F.split("text", "\n").alias("all"), F.explode("places").alias("place"))
+        .select("place.id", F.get("all", F.col("place.pos")).alias("text"))
     )
-    kind = candidates.schema["first"].dataType
 
     def compared(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by("block")
-        block = group["block"].to_numpy()
-        bounds = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) 
-        links = [
-            (a + i, a + j)
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())
-            for i, j in similar_lines([plain(t or "") for t in group["text"][a:b].to_pylist()])
-        ]
-        left, right = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": group["first"].take(pa.array(left)), "b": group["first"].take(pa.array(right))})
+        ids, first, numbers = np.unique(group["id"].to_numpy(), return_index=True, return_inverse=True)
+        lines = [plain(t or "") for t in group["text"].take(pa.array(first)).to_pylist()]
+        left, right = similar_lines(lines, group["block"].to_numpy(), numbers)
+        return pa.table({"a": ids[left], "b": ids[right]})
 
-    schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
-    together = candidates.join(texts, "first").withColumn("task", task_of("block", candidates.count()))
-    return together.select("task", "block", "first", "text").groupBy("task").applyInArrow(compared, schema)
+    together = candidates.join(texts, "id").withColumn("task", task_of("block", candidates.count()))
+    return together.select("task", "block", "id", "text").groupBy("task").applyInArrow(compared, "a long, b long")
 
 
 def _distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """``blocks`` (block, first) without those that hold the same lines as another.
+    """``blocks`` (block, id) without those that hold the same lines as another.
 
     Similar lines agree in most of their bands, and need comparing only once.
     Two sums of hashes stand for a block's lines.
     """
-    total = lambda salt: F.sum(F.xxhash64("first", F.lit(salt)).cast("decimal(38,0)"))
+    total = lambda salt: F.sum(F.xxhash64("id", F.lit(salt)).cast("decimal(38,0)"))
     contents = blocks.groupBy("block").agg(total(1).alias("x"), total(2).alias("y"))
     return blocks.join(contents.groupBy("x", "y").agg(F.min("block").alias("block")).select("block"), "block", "left_semi")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(of, places): for each doc_id the positions of the lines to remove."""
+    """(of, places), written: for each doc_id the positions of the lines to remove."""
     lines = written(line_signatures(docs), "line-signatures")
     place = F.struct("doc_id", "pos")
-    distinct = written(lines.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n")), "distinct-lines")
-    banded = distinct.select("first", F.explode("bands").alias("band"))
-    blocks = written(pair_blocks(banded, "band", "first", LINES_PER_BLOCK).select(F.xxhash64("block").alias("block"), "first"), "line-blocks")
+    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
+    distinct = written(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
+    banded = distinct.select("id", F.explode("bands").alias("band"))
+    blocks = written(pair_blocks(banded, "band", "id", LINES_PER_BLOCK).select(F.xxhash64("block").alias("block"), "id"), "line-blocks")
     candidates = written(_distinct_blocks(blocks), "line-candidates")
-    components = component_labels(_verified(candidates, docs), "a", "b", "keep")
-    known = distinct.select("line", "first", "n").join(components, F.col("first") == F.col("node"), "left")
-    kept = known.where("n > 1 OR keep != first").select("line", F.coalesce("keep", "first").alias("keep"))
-    return lines.select("line", "doc_id", "pos").join(kept, "line").where(place != F.col("keep")).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("pos").alias("places"))
+    release(blocks)
+    links = written(_verified(candidates, distinct, docs), "line-links")
+    release(candidates)
+    # The least place of a component is found among its lines, as ids don't follow places.
+    components = written(component_labels(links, "a", "b", "component"), "line-components")
+    known = distinct.select("id", "line", "first", "n").join(components, F.col("id") == F.col("node"), "left")
+    least = written(known.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("keep")), "kept-lines")
+    kept = known.join(least, "component", "left").where("n > 1 OR keep != first").select("line", F.coalesce("keep", "first").alias("keep"))
+    places = lines.select("line", "doc_id", "pos").join(kept, "line").where(place != F.col("keep")).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("pos").alias("places"))
+    places = written(places, "repeated-lines")
+    release(lines, distinct, links, components, least)
+    return places
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``n_lines``, ``n_removed`` and the ``text`` that is left."""
     name = F.struct("doc_id", document_key().alias("document")) if ids_repeat(docs) else F.col("doc_id")
-    places = written(repeated_lines(docs.select(name.alias("doc_id"), "text")), "repeated-lines")
+    places = repeated_lines(docs.select(name.alias("doc_id"), "text"))
     joined = docs.select(F.struct("*").alias("row"), name.alias("name")).join(places, F.col("name").eqNullSafe(F.col("of")), "left")
     split = joined.select("row", F.split("row.text", "\n").alias("lines"), F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("places"))

@@ -121,13 +121,18 @@ class Model:
 
 
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """A model from (doc_id, text, good), of which at most ``sample_rows`` rows are used."""
+    """A model from (text, good), of which at most ``sample_rows`` rows are used.
+
+    Rows are learned from in the order of a hash of their text, so equal
+    samples give equal models in whatever order they arrive.
+    """
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["good"], pa.array([features(t.as_py()) for t in batch["text"]], pa.list_(pa.int32()))], ["good", "features"])
+            yield pa.RecordBatch.from_arrays([batch["place"], batch["good"], pa.array([features(t.as_py()) for t in batch["text"]], pa.list_(pa.int32()))], ["place", "good", "features"])
 
-    rows = labelled.select("good", "text").limit(sample_rows).mapInArrow(featured, "good boolean, features array<int>").toArrow()
+    rows = labelled.select(F.xxhash64("text").alias("place"), "good", "text").limit(sample_rows).mapInArrow(featured, "place long, good boolean, features array<int>").toArrow()
+    rows = rows.sort_by([("place", "ascending"), ("good", "ascending")])
     return Model([np.array(r, np.int64) for r in rows["features"].to_numpy()], np.array(rows["good"].to_pylist(), bool))
 
 
@@ -154,7 +159,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "labels").where(~held_out() & F.col("quality").isNotNull())
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select(F.col("doc_id").alias("of"), (F.col("quality") == 1).alias("good"))
     )
-    model = fit(docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("of")).select("text", "good"))
+    model = fit(docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("of")).select("text", "good"))
     return score(docs, model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )

@@ -152,11 +152,12 @@ RULES = (
 def by_rejection_per_cost(docs: DataFrame, rules=RULES, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules in the order in which the cascade should try them.
 
-    At most ``sample_rows`` documents are read, spread over the partitions.
-    Each rule is timed alone, less the time of a plain pass over the sample.
+    About ``sample_rows`` documents are drawn evenly from all of them, however
+    many there are. Each rule is timed alone, less the time of a plain pass
+    over the sample.
     """
-    per_partition = docs.select(F.col(text).alias("t")).sample(0.05, seed=7).limit(sample_rows)
-    sample = written(per_partition, "quality-sample")
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = written(docs.select(F.col(text).alias("t")).sample(share, seed=7), "quality-sample")
 
     def timed(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()

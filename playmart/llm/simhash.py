@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.llm.blocks import link, pair_blocks
-from playmart.llm.storage import bound_batches, documents, ids_repeat, written
+from playmart.llm.storage import documents, ids_repeat, small_batches, written
 from playmart.llm.window_runs import document_key
 from playmart.operators.components import component_labels
 
@@ -65,11 +65,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """(doc_id, fingerprint) for every row, the fingerprint as a signed 64-bit number."""
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 
-    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(made, T.StructType([docs.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
 
 
@@ -175,7 +174,9 @@ def keep_representatives(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
         name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", document_key().alias("document"))
     others = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     dropped = written(others.select(F.col("doc_id").alias("of")), "near-copies")
-    return docs.join(dropped, name.eqNullSafe(F.col("of")), "left_anti")
+    # The input's columns travel as one struct, so that none can clash with the names used here.
+    rows = docs.select(F.struct("*").alias("row"), name.alias("name"))
+    return rows.join(dropped, F.col("name").eqNullSafe(F.col("of")), "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

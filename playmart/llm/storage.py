@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from playmart.session import fresh_dir
 from playmart.sources.tables import read_table
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
@@ -24,12 +28,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Let a batch of texts that goes to Python hold fewer rows than Spark's default, as texts can be long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` made, once all that was built from them is written too."""
+    for table in tables:
+        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ids_repeat(docs: DataFrame) -> bool:

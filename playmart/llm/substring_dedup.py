@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.llm.storage import documents, written
+from playmart.llm.storage import documents, small_batches
 from playmart.llm.window_runs import MIX, Units, covered, document_key, mixed, repeated_stretches
 
 WINDOW_WORDS = 35
@@ -67,10 +67,10 @@ WORD_UNITS = Units(WINDOW_WORDS, PIECE_WORDS, read_words, repeated_in_bucket)
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_removed, text) for every row; the words left are joined by one space."""
-    stretches = written(repeated_stretches(docs, WORD_UNITS), "repeated-passages")
+    stretches = repeated_stretches(docs, WORD_UNITS)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 16 << 20):
             n_words, n_removed, texts = [], [], []
             for text, found in zip(batch["text"], batch["stretches"]):
                 words = (text.as_py() or "").encode().split()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.llm.storage import documents, written
+from playmart.llm.storage import documents, small_batches
 from playmart.llm.window_runs import MIX, Units, covered, document_key, mixed, repeated_stretches
 
 WINDOW_BYTES = 200
@@ -84,10 +84,10 @@ BYTE_UNITS = Units(WINDOW_BYTES, PIECE_BYTES, read_bytes, repeated_suffixes)
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row; ``kept`` are the bytes left, ``n_spans`` the stretches removed."""
-    stretches = written(repeated_stretches(docs, BYTE_UNITS), "repeated-strings")
+    stretches = repeated_stretches(docs, BYTE_UNITS)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 16 << 20):
             rows = []
             for text, found in zip(batch["text"], batch["stretches"]):
                 data = (text.as_py() or "").encode()

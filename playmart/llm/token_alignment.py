@@ -24,7 +24,6 @@ Repeated rows count as documents of their own.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.llm.bpe import Encoder, byte_pieces, read_definition, split_words, tokenizer_file
+from playmart.llm.bpe import Encoder, byte_pieces, read_definition, split_words, tokenizer_file, without_special_tokens
 from playmart.llm.storage import documents, small_batches, written
 from playmart.llm.word_table import WordTable
 
@@ -182,7 +181,7 @@ def align(docs: DataFrame, tokenizer_path: str, model_path: str) -> DataFrame:
     documents with each; ``links`` are places in that list, ``times`` how often
     the row has them.
     """
-    definition = json.dumps(json.loads(read_definition(tokenizer_path)) | {"added_tokens": []})
+    definition = without_special_tokens(read_definition(tokenizer_path))
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast((definition, file.read()))
 

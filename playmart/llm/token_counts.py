@@ -15,6 +15,7 @@ A file whose size is no multiple of the id's width is refused.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,13 @@ from pyspark.sql import functions as F
 from playmart.llm.storage import written
 
 BLOCK_BYTES = 32 << 20
+BLOCKS_PER_TASK = 4
+
+
+def _location(path: str) -> str:
+    """The path as Arrow's file systems take it: escaped, and S3 under its plain name."""
+    scheme, _, rest = path.partition(":")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest, safe='/:@%')}"
 
 
 def separators(spark: SparkSession, folder: str, end_id: int, id_bytes: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -40,7 +48,7 @@ def separators(spark: SparkSession, folder: str, end_id: int, id_bytes: int = 2,
             for row in batch.to_pylist():
                 if row["length"] % id_bytes:
                     raise ValueError(f"{row['path']} has {row['length']} bytes, no multiple of {id_bytes}")
-                system, path = fs.FileSystem.from_uri(row["path"])
+                system, path = fs.FileSystem.from_uri(_location(row["path"]))
                 start = row["block"] * block_bytes
                 with system.open_input_file(path) as file:
                     ids = np.frombuffer(file.read_at(min(block_bytes, row["length"] - start), start), f"<u{id_bytes}")
@@ -48,7 +56,9 @@ def separators(spark: SparkSession, folder: str, end_id: int, id_bytes: int = 2,
                 yield pa.RecordBatch.from_pylist([{"file": row["path"], "block": row["block"], "ends": ends.tolist(), "tokens": row["length"] // id_bytes}], schema)
 
     schema = pa.schema([("file", pa.string()), ("block", pa.int64()), ("ends", pa.list_(pa.int64())), ("tokens", pa.int64())])
-    return blocks.repartition("path", "block").mapInArrow(scanned, "file string, block long, ends array<long>, tokens long")
+    # The rows are tiny, so the number of tasks is stated; adaptive execution would merge them into one.
+    tasks = -(-blocks.count() // BLOCKS_PER_TASK)
+    return blocks.repartition(max(tasks, 1)).mapInArrow(scanned, "file string, block long, ends array<long>, tokens long")
 
 
 def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.blocks import pair_blocks, task_of
-from playmart.llm.storage import bound_batches, written
+from playmart.llm.storage import release, small_batches, written
 
 PLACE_BITS = 24
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
@@ -95,7 +95,7 @@ def _contents(units: Units, read: tuple, first: np.ndarray, windows: np.ndarray)
 
 def _runs(docs: DataFrame, units: Units) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = [], [], [], [], []
             for doc, text in zip(batch["doc"].to_numpy(), batch["text"]):
                 read = units.read(text.as_py())
@@ -107,7 +107,6 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["minimiser", "run", "doc", "first", "windows"])
 
-    bound_batches(docs.sparkSession)
     return docs.mapInArrow(cut, "minimiser long, run long, doc long, first long, windows long")
 
 
@@ -126,11 +125,13 @@ def _joined(runs: str) -> Column:
 
 
 def repeated_stretches(docs: DataFrame, units: Units) -> DataFrame:
-    """(of, stretches): for each document's key the stretches (first, windows) of repeated windows."""
+    """(of, stretches), written: for each document's key the stretches (first, windows) of repeated windows."""
     keyed = docs.select(document_key().alias("doc"), "text").where("text IS NOT NULL")
     runs = written(_runs(keyed, units), "window-runs")
     shared = runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n"), (F.min("run") != F.max("run")).alias("differ")).where("n > 1")
+    shared = written(shared, "shared-minimisers")
     alive = written(runs.join(shared, "minimiser").drop("n"), "shared-window-runs")
+    release(runs, shared)
     distinct = alive.groupBy("minimiser", "run").agg(
         F.count(F.lit(1)).alias("copies"), F.max("differ").alias("differ"), F.min(F.struct("doc", "first", "windows")).alias("at")
     )
@@ -151,10 +152,12 @@ def repeated_stretches(docs: DataFrame, units: Units) -> DataFrame:
             docs_of = np.repeat(batch["doc"].to_numpy(), batch["asked"].value_lengths().to_numpy())
             yield pa.RecordBatch.from_arrays([*flat.flatten(), pa.array(docs_of), pa.array(contents, pa.binary())], ["minimiser", "run", "copies", "first", "windows", "doc", "content"])
 
-    texts = keyed.join(written(asked, "asked-window-runs"), F.col("doc") == F.col("of")).select("doc", "text", "asked").mapInArrow(
+    asked = written(asked, "asked-window-runs")
+    texts = keyed.join(asked, F.col("doc") == F.col("of")).select("doc", "text", "asked").mapInArrow(
         fetched, "minimiser long, run long, copies long, first long, windows long, doc long, content binary"
     )
     texts = written(texts.dropDuplicates(["minimiser", "run"]), "window-run-texts")
+    release(asked)
 
     def compared(group: pa.Table) -> pa.Table:
         of, first, windows = units.repeats(*(group["content"].to_pylist(), *(group[c].to_numpy() for c in ("block", "windows", "copies"))))
@@ -167,7 +170,9 @@ def repeated_stretches(docs: DataFrame, units: Units) -> DataFrame:
         .groupBy("task").applyInArrow(compared, "doc long, first long, windows long")
     )
     found = whole.union(partly).groupBy(F.col("doc").alias("of")).agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
-    return found.select("of", _joined("runs").alias("stretches"))
+    stretches = written(found.select("of", _joined("runs").alias("stretches")), "repeated-stretches")
+    release(alive, texts)
+    return stretches
 
 
 def covered(stretches: list[dict] | None, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:

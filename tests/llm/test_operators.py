@@ -117,10 +117,9 @@ def test_trie_walk_finds_planted_neighbours():
 
 def test_first_line_of_similar_ones_stays(docs, empty, texts):
     places = [(i, p, line_dedup.plain(line)) for i, t in enumerate(texts) for p, line in enumerate((t or "").split("\n")) if line.split()]
-    shingles = [{x[a : a + 8] for a in range(len(x) - 7)} for _, _, x in places]
-    short = [{x[a : a + 4] for a in range(len(x) - 3)} if len(x) <= 128 else set() for _, _, x in places]
+    shingles = [{x[a : a + 4] for a in range(len(x) - 3)} for _, _, x in places]
     close = lambda a, b: bool(a and b) and len(a & b) >= 0.8 * len(a | b)
-    label = components(len(places), lambda i, j: places[i][2] == places[j][2] or close(shingles[i], shingles[j]) or close(short[i], short[j]))
+    label = components(len(places), lambda i, j: places[i][2] == places[j][2] or close(shingles[i], shingles[j]))
     removed = {places[i][:2] for i in range(len(places)) if label[i] != i}
     for row in line_dedup.without_repeated_lines(docs).collect():
         text = texts[row.row.doc_id]
