@@ -1,7 +1,11 @@
 """Preparing a text corpus in five stages, from raw documents to token ids.
 
 Each stage takes the documents that the one before kept, as a table with the
-same columns, and is written before the next one reads it.
+same columns, and is written before the next one reads it. NULL and empty texts
+break a quality rule and go in the first stage; repeated rows are near copies of
+each other, so one stays. Other columns than ``doc_id`` and ``text`` may have any
+names and pass through unchanged, but for ``n_chars``, which follows the text. An
+empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,9 +24,11 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that an earlier place in the corpus has; ``n_chars`` follows the text."""
-    changed = line_dedup.without_repeated_lines(docs).select("row.*", F.col("text").alias("_left"))
-    return changed.withColumn("text", F.col("_left")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """All documents, without lines that an earlier place in the corpus has."""
+    changed = line_dedup.without_repeated_lines(docs)
+    sizes = {f.name: F.length("text").cast(f.dataType).alias(f.name) for f in docs.schema if f.name == "n_chars"}
+    own = {"text": F.col("text")} | sizes
+    return changed.select(*(own.get(c, F.col("row")[c].alias(c)) for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ logarithm of the longest chain and run until nothing changes, so there is no
 limit on a chain's length. Each round aggregates the minimum per node (reduced
 on the map side, so a node with very many neighbours is no hot task) and joins
 it back; as the minima are a table of their own by then, adaptive execution can
-split the join where a node has very many neighbours. Edges are cut from their lineage
-with reliable checkpoints in the shared checkpoint folder.
+split the join where a node has very many neighbours. Edges are cut from their
+lineage with reliable checkpoints in the shared checkpoint folder.
 """
 
 from __future__ import annotations
