@@ -11,9 +11,9 @@ characters on.
 Equal lines are reduced to one before any comparison, so a line that a third of
 the corpus shares is one candidate. White space at the ends, its amount, and
 case are ignored. Lines without words always stay, and lines shorter than four
-characters match only equal ones. With 8 bands of 5 values, a pair at similarity
-0.8 is a candidate with a chance of 0.96, one at 0.85 with 0.99 and one at 0.9
-with 0.9994.
+characters match only equal ones. With 10 bands of 7 values, a pair at similarity
+0.8 is a candidate with a chance of 0.91, one at 0.85 with 0.98 and one at 0.9
+with 0.998; fewer values would let many more unlike lines meet.
 
 NULL texts stay NULL. Rows with the same ``doc_id`` and text count as one
 document given twice, and are changed alike. Different texts are documents of
@@ -37,8 +37,8 @@ from playmart.llm.window_runs import document_key
 from playmart.operators.components import component_labels
 
 SHINGLE_CHARS = 4  # a power of two
-BANDS = 8
-BAND_VALUES = 5
+BANDS = 10
+BAND_VALUES = 7
 SIMILARITY = 0.8
 CHARS_AT_ONCE = 250_000
 LINES_PER_BLOCK = 2000

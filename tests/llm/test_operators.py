@@ -280,3 +280,20 @@ def test_digest_of_ids_is_little_endian(docs, texts):
     row = next(bpe.digests(iter(bpe.encode_and_decode(docs.where("doc_id = 0"), path).toArrow().to_batches())))
     ids = Tokenizer.from_file(path).encode(texts[0], add_special_tokens=False).ids
     assert row["ids_sha256"][0].as_py() == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+
+
+def test_most_changed_lines_meet_in_a_band():
+    """Invented lines with random changes that leave a similarity of 0.8 or more."""
+    rng = random.Random(12)
+    shingles = lambda x: {x[i : i + 4] for i in range(len(x) - 3)}
+    pairs = []
+    while len(pairs) < 2000:
+        line = "".join(rng.choices("abcdefghijklmnop ", k=rng.randint(40, 400)))
+        other = list(line)
+        for _ in range(max(1, len(line) // 45)):
+            other[rng.randrange(len(line))] = "#"
+        other = "".join(other)
+        if len(shingles(line) & shingles(other)) >= 0.8 * len(shingles(line) | shingles(other)):
+            pairs.append((line, other))
+    met = (line_dedup.band_keys([a for a, _ in pairs]) == line_dedup.band_keys([b for _, b in pairs])).any(axis=1)
+    assert met.mean() > 0.95
