@@ -80,10 +80,12 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: in
             F.concat("ends", F.array("tokens")),
         ).otherwise(F.col("ends")),
     )
-    starts = F.concat(F.array("end_before"), F.col("ends"))
-    return stitched.select("file", "documents_before", starts.alias("starts"), F.posexplode("ends").alias("nth", "end")).select(
+    # Each separator travels with the one before it, so that no row searches its block's list again.
+    spans = stitched.select("file", "documents_before", F.concat(F.array("end_before"), F.col("ends")).alias("start"), F.col("ends").alias("end"))
+    documents = spans.select("file", "documents_before", F.posexplode(F.arrays_zip("start", "end")).alias("nth", "span")).where("span.end IS NOT NULL")
+    return documents.select(
         "file",
         (F.col("documents_before") + F.col("nth")).alias("document"),
-        (F.get("starts", F.col("nth")) + 1).alias("first_token"),
-        (F.col("end") - F.get("starts", F.col("nth")) - 1).alias("n_tokens"),
+        (F.col("span.start") + 1).alias("first_token"),
+        (F.col("span.end") - F.col("span.start") - 1).alias("n_tokens"),
     )

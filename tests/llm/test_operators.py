@@ -297,3 +297,22 @@ def test_most_changed_lines_meet_in_a_band():
             pairs.append((line, other))
     met = (line_dedup.band_keys([a for a, _ in pairs]) == line_dedup.band_keys([b for _, b in pairs])).any(axis=1)
     assert met.mean() > 0.95
+
+
+def test_columns_of_any_name_and_long_texts_pass_the_pipeline(spark, texts, tmp_path):
+    """The made-up texts with columns named like those that stages use, and one text of over 200,000 bytes."""
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(4)
+    long = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(30_000))
+    rows = [(i, t, "of", "left", "name") for i, t in enumerate([*texts, long, long])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, of string, _left string, name string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, texts[-1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "of", "_left", "name"]
+    kept = {r.doc_id: r.text for r in pipeline.run(spark, str(tmp_path)).collect()}
+    assert kept[len(texts)] == long and 0 in kept
+    # Copies lose all their lines, and one of the documents left empty stands for them.
+    assert [i for i, text in kept.items() if not text] == [1]
+    assert not {len(texts) + 1, len(texts) - 1, texts.index(None), texts.index(""), 2, 3} & kept.keys()
