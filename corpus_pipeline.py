@@ -2,8 +2,9 @@
 
 Each stage takes the documents that the one before kept, as a table with the
 same columns, and is written before the next one reads it. NULL and empty texts
-break a quality rule and go in the first stage; repeated rows are near copies of
-each other, so one stays. Other columns than ``doc_id`` and ``text`` may have any
+break a quality rule and go in the first stage. Of repeated documents the first
+keeps its lines; the others lose theirs, and one empty document stays for all that
+are left without text. Other columns than ``doc_id`` and ``text`` may have any
 names and pass through unchanged, but for ``n_chars``, which follows the text. An
 empty table gives an empty one.
 """
