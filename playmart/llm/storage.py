@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.session import fresh_dir
 from playmart.sources.tables import read_table
 
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -24,10 +25,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
     Cuts the lineage, and gives the planner the measured size: it broadcasts
     the table in a later join only below ``spark.sql.autoBroadcastJoinThreshold``
-    and shuffles it otherwise.
+    and shuffles it otherwise. What was shuffled for the table is deleted once it
+    is written, so that disks hold one step's shuffles and not those of all steps.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = fresh_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(DELETE_SHUFFLES)
+    conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(DELETE_SHUFFLES, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
