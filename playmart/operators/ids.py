@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.session import ensure_checkpoint_dir
@@ -64,3 +64,19 @@ def dense_ids(
         .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_bucket", "_local", "_offset")
     )
+
+
+def ranked(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name`` = 0, 1, ... within each of ``groups`` (non-NULL values) in the given order.
+
+    The rows are sorted over all tasks and kept in the shared checkpoint folder,
+    so no task holds a whole group. What is joined back is one row per group and
+    sorted partition: how many rows of the group come before.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*groups, *order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    sizes = placed.groupBy(*groups, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*groups, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(offsets, [*groups, "_part"]).withColumn(name, F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")
