@@ -229,55 +229,73 @@ def similar_sets(sets: list[np.ndarray], similarity: float) -> list[tuple[int, i
 
 
 def _verified(candidates: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """(a, b): links between the candidates (block, id) of a block that are similar enough."""
-    places = distinct.join(candidates.select("id").distinct(), "id").groupBy(F.col("first.doc_id").alias("of")).agg(F.collect_list(F.struct("id", "first.pos")).alias("places"))
-    places = written(places, "line-places")
+    """(a, b): links between the candidates (block, id, near) of a block that are similar enough.
+
+    Blocks with the same ``near`` share a task, and a line's text goes once to
+    every task that compares it.
+    """
+    tasks = candidates.groupBy(task_of("near", candidates.count()).alias("task"), "id").agg(F.collect_list("block").alias("blocks"))
+    place = F.struct("task", "id", "blocks", F.col("first.pos").alias("pos"))
+    places = written(tasks.join(distinct, "id").groupBy(F.col("first.doc_id").alias("of")).agg(F.collect_list(place).alias("places")), "line-places")
     texts = (
         docs.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("of")))
         .select(F.split("text", "\n").alias("all"), F.explode("places").alias("place"))
-        .select("place.id", F.get("all", F.col("place.pos")).alias("text"))
+        .select("place.task", "place.id", "place.blocks", F.get("all", F.col("place.pos")).alias("text"))
     )
 
     def compared(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by("block")
-        ids, first, numbers = np.unique(group["id"].to_numpy(), return_index=True, return_inverse=True)
-        lines = [plain(t or "") for t in group["text"].take(pa.array(first)).to_pylist()]
-        left, right = similar_lines(lines, group["block"].to_numpy(), numbers)
+        # Documents given twice bring their lines twice.
+        ids, first = np.unique(group["id"].to_numpy(), return_index=True)
+        group = group.take(pa.array(first)).combine_chunks()
+        blocks = group["blocks"].combine_chunks()
+        numbers = np.repeat(np.arange(len(ids)), blocks.value_lengths().to_numpy())
+        blocks = blocks.flatten().to_numpy()
+        order = np.argsort(blocks, kind="stable")
+        left, right = similar_lines([plain(t or "") for t in group["text"].to_pylist()], blocks[order], numbers[order])
         return pa.table({"a": ids[left], "b": ids[right]})
 
-    together = candidates.join(texts, "id").withColumn("task", task_of("block", candidates.count()))
-    return together.select("task", "block", "id", "text").groupBy("task").applyInArrow(compared, "a long, b long")
+    links = written(texts.groupBy("task").applyInArrow(compared, "a long, b long"), "line-links")
+    release(places)
+    return links
 
 
 def _distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """``blocks`` (block, id) without those that hold the same lines as another.
+    """(block, id, near) of ``blocks`` (block, part, id), without blocks that hold the same lines as another.
 
     Similar lines agree in most of their bands, and need comparing only once.
-    Two sums of hashes stand for a block's lines.
+    Two sums of hashes stand for a block's lines. Blocks that overlap mostly have
+    the same least line and so the same ``near``; those of a band that was split
+    into parts differ in it.
     """
     total = lambda salt: F.sum(F.xxhash64("id", F.lit(salt)).cast("decimal(38,0)"))
-    contents = blocks.groupBy("block").agg(total(1).alias("x"), total(2).alias("y"))
-    return blocks.join(contents.groupBy("x", "y").agg(F.min("block").alias("block")).select("block"), "block", "left_semi")
+    contents = blocks.groupBy("block").agg(total(1).alias("x"), total(2).alias("y"), F.xxhash64(F.min("id"), F.min("part")).alias("near"))
+    return blocks.select("block", "id").join(contents.groupBy("x", "y").agg(F.min(F.struct("block", "near")).alias("one")).select("one.*"), "block")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(of, places), written: for each doc_id the positions of the lines to remove."""
-    lines = written(line_signatures(docs), "line-signatures")
+    signed = written(line_signatures(docs), "line-signatures")
     place = F.struct("doc_id", "pos")
-    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
-    distinct = written(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
-    banded = distinct.select("id", F.explode("bands").alias("band"))
-    blocks = written(pair_blocks(banded, "band", "id", LINES_PER_BLOCK).select(F.xxhash64("block").alias("block"), "id"), "line-blocks")
+    first = signed.groupBy("line").agg(F.min(place).alias("first"), F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
+    first = written(first.withColumn("id", F.monotonically_increasing_id()), "first-lines")
+    # The signatures are the bulk of both tables, and not needed beyond the blocks.
+    lines = written(signed.drop("bands"), "lines")
+    release(signed)
+    banded = first.select("id", F.explode("bands").alias("band"))
+    blocks = pair_blocks(banded, "band", "id", LINES_PER_BLOCK)
+    blocks = written(blocks.select(F.xxhash64("block").alias("block"), F.xxhash64("block.a", "block.b").alias("part"), "id"), "line-blocks")
+    distinct = written(first.drop("bands"), "distinct-lines")
+    release(first)
     candidates = written(_distinct_blocks(blocks), "line-candidates")
     release(blocks)
-    links = written(_verified(candidates, distinct, docs), "line-links")
+    links = _verified(candidates, distinct, docs)
     release(candidates)
     # The least place of a component is found among its lines, as ids don't follow places.
     components = written(component_labels(links, "a", "b", "component"), "line-components")
-    known = distinct.select("id", "line", "first", "n").join(components, F.col("id") == F.col("node"), "left")
+    known = distinct.join(components, F.col("id") == F.col("node"), "left")
     least = written(known.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("keep")), "kept-lines")
     kept = known.join(least, "component", "left").where("n > 1 OR keep != first").select("line", F.coalesce("keep", "first").alias("keep"))
-    places = lines.select("line", "doc_id", "pos").join(kept, "line").where(place != F.col("keep")).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("pos").alias("places"))
+    places = lines.join(kept, "line").where(place != F.col("keep")).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("pos").alias("places"))
     places = written(places, "repeated-lines")
     release(lines, distinct, links, components, least)
     return places
