@@ -3,7 +3,8 @@
 Song files live three folders deep (``song_data/A/B/C/<track>.json``) and log
 files two (``log_data/<yyyy>/<mm>/<file>.json``). A bare folder with nested
 sub-folders would silently read as empty, so the readers take either a glob
-or a root that is searched recursively for ``*.json`` files.
+or a root that is searched recursively for ``*.json`` files. Files compressed with
+gzip (``*.json.gz``) are read as well.
 
 Malformed lines are kept as all-NULL rows and mistyped fields become NULL
 (Spark's PERMISSIVE mode), which is the behaviour the load has always had;
@@ -19,8 +20,9 @@ from pyspark.sql import types as T
 from playmart.schemas import CATALOG_SCHEMA, LOG_SCHEMA
 
 # Default globs relative to a source root.
-SONG_GLOB = "*/*/*/*.json"
-LOG_GLOB = "*/*/*.json"
+JSON_FILES = "*.json{,.gz}"
+SONG_GLOB = f"*/*/*/{JSON_FILES}"
+LOG_GLOB = f"*/*/{JSON_FILES}"
 
 
 def _reader(spark: SparkSession, schema: T.StructType | None, recursive: bool, **options):
@@ -28,7 +30,7 @@ def _reader(spark: SparkSession, schema: T.StructType | None, recursive: bool, *
     if schema is not None:
         reader = reader.schema(schema)
     if recursive:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_FILES)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader
