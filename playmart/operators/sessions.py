@@ -78,6 +78,7 @@ def previous_values(
     value_cols: list[str],
     bucket_ms: int = FINE_BUCKET_MS,
     prefix: str = "prev_",
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` for each value column: its value on the previous row.
 
@@ -85,9 +86,13 @@ def previous_values(
     ``lag`` over a window partitioned by the keys, but the window is split
     into time buckets; the previous row of a bucket's first row is the last
     row of the key's previous non-empty bucket, taken from a per-bucket
-    summary. ``ts_ms`` must be non-NULL.
+    summary. ``ts_ms`` must be non-NULL. ``distinct=True`` takes equal rows
+    once; they are found where the windows need them, without a shuffle of
+    their own.
     """
     ev = events.withColumn("_b", F.floor(F.col(ts_ms) / F.lit(bucket_ms)))
+    if distinct:
+        ev = ev.repartition(*keys, "_b").distinct()
     order_struct = F.struct(
         F.col(ts_ms).alias("_t"),
         *[F.struct(F.col(c).isNull(), F.col(c)).alias(f"_k{i}") for i, c in enumerate(tie_cols)],

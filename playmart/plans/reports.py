@@ -21,6 +21,7 @@ from playmart.operators.lookup import catalog_pairs
 from playmart.operators.sessions import assign_sessions, previous_values
 from playmart.operators.topk import top_k, top_k_per_group
 from playmart.plans.star import plays
+from playmart.schemas import LOG_SCHEMA
 from playmart.sources import tables
 
 INACTIVITY_GAP_MS = 30 * 60 * 1000
@@ -308,17 +309,24 @@ def upgrade_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def back_to_back_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plays that repeat the song and artist of the previous play in the session."""
-    staged = plays(_log(spark, tables_dir)).where(F.col("song").isNotNull()).distinct()
+    """Plays that repeat the song and artist of the previous play in the session.
+
+    Repeated lines count once. Columns that only tell such lines apart travel as
+    a hash, which is compared among lines that agree in all others.
+    """
+    used = ["userId", "sessionId", "ts", "itemInSession", "song", "artist", "source_file"]
+    rest = [c for c in LOG_SCHEMA.fieldNames() if c not in used]
+    told_apart = F.xxhash64(*rest, *(F.col(c).isNull() for c in rest)).alias("_rest")
+    staged = plays(_log(spark, tables_dir)).where(F.col("song").isNotNull()).select(*used, told_apart)
     with_prev = previous_values(
         staged, ["userId", "sessionId"], "ts", ["itemInSession", "song", "artist", "source_file"],
-        ["song", "artist"],
+        ["song", "artist"], distinct=True,
     )
     return with_prev.where(
         F.col("has_previous")
         & F.col("song").eqNullSafe(F.col("prev_song"))
         & F.col("artist").eqNullSafe(F.col("prev_artist"))
-    ).select("userId", "sessionId", "start_time", "song", "artist")
+    ).select("userId", "sessionId", epoch_ms_to_timestamp("ts").alias("start_time"), "song", "artist")
 
 
 def user_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,3 +41,9 @@ def test_matches_sql(spark, request, which, run, sql):
     tables_dir = request.getfixturevalue(which)
     expected = duck_for(tables_dir).execute(sql).df()
     assert_same_rows(run(spark, tables_dir), expected)
+
+
+def test_repeats_shuffle_no_unused_columns(spark, sf_small):
+    plan = R.back_to_back_repeats(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) <= 4, plan
