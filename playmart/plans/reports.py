@@ -84,22 +84,39 @@ def unlisted_songs_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(counts, 20, [F.desc("plays"), F.asc("song")]).select("rank", "song", "plays", "artists")
 
 
+def companions(played: DataFrame, k: int) -> DataFrame:
+    """(id, other, sessions) for every song id and others, all that can be among its ``k`` best included.
+
+    ``played`` has one row per userId, sessionId and id. An other that a song
+    meets in one session only is left out if that session has ``k`` songs with
+    lesser ids: each of them comes first. A session's pairs are summed up where
+    they arise, each pair once.
+    """
+    by_id = Window.partitionBy("userId", "sessionId").orderBy("id")
+    played = played.withColumn("place", F.row_number().over(by_id)).checkpoint()
+    other = played.select(F.col("userId").alias("_user"), F.col("sessionId").alias("_session"), F.col("id").alias("other"), F.col("place").alias("_place"))
+    same = (F.col("userId") == F.col("_user")) & F.col("sessionId").eqNullSafe(F.col("_session"))
+    # 2: each may be among the other's best; 1: only the lesser id among those of the greater.
+    near = F.when(F.col("_place") <= k + 1, 2).when(F.col("place") <= k, 1).otherwise(0)
+    pairs = played.join(other, same & (F.col("id") < F.col("other"))).groupBy("id", "other").agg(_count().alias("sessions"), F.max(near).alias("near"))
+    ways = F.array(
+        F.struct("id", "other", (F.col("near") == 2).alias("_near")),
+        F.struct(F.col("other").alias("id"), F.col("id").alias("other"), (F.col("near") >= 1).alias("_near")),
+    )
+    return pairs.select(F.inline(ways), "sessions").where(F.col("_near") | (F.col("sessions") > 1)).drop("_near")
+
+
 def played_together(staged: DataFrame, k: int = 10) -> DataFrame:
     """For every song the ``k`` others that most sessions hold with it, ties by name.
 
     Songs are numbered in the order of their names, so pairs travel as two
     numbers that also settle ties; names are joined back only to the result.
-    A session's pairs are summed up where they arise, each pair once.
     """
     session.ensure_checkpoint_dir(staged.sparkSession)
     name = ["song", "artist"]
     known = staged.where(all_present(*name) & known_user()).select("userId", "sessionId", *name).distinct()
     songs = known.select(*name).distinct().orderBy(*name).withColumn("id", F.monotonically_increasing_id()).checkpoint()
-    played = known.join(songs, name).select("userId", "sessionId", "id").checkpoint()
-    other = played.select(F.col("userId").alias("_user"), F.col("sessionId").alias("_session"), F.col("id").alias("other"))
-    same = (F.col("userId") == F.col("_user")) & F.col("sessionId").eqNullSafe(F.col("_session"))
-    pairs = played.join(other, same & (F.col("id") < F.col("other"))).groupBy("id", "other").agg(_count().alias("sessions"))
-    both = pairs.union(pairs.select("other", "id", "sessions"))
+    both = companions(known.join(songs, name).select("userId", "sessionId", "id"), k)
     best = top_k_per_group(both, ["id"], k, [F.desc("sessions"), F.asc("other")])
     others = songs.select(F.col("id").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
     return best.join(songs, "id").join(others, "other").select(*name, "rank", "other_song", "other_artist", "sessions")

@@ -100,3 +100,15 @@ def test_fact_reads_the_log_once_and_month_counts_need_no_ids(spark, sf_small):
 
 def test_churn_equals_sql(spark, sf_small):
     assert_same_rows(reports.listener_churn_by_week(spark, sf_small), duck_for(sf_small).execute(reports.CHURN_SQL).df())
+
+
+def test_only_companions_that_can_be_ranked_are_sorted(spark):
+    session.prepare(spark)
+    session.ensure_checkpoint_dir(spark)
+    # One session of 40 songs, and one in which songs 30 and 39 meet again.
+    sessions = {1: range(40), 2: (30, 39)}
+    rows = [("7", s, song) for s, songs in sessions.items() for song in songs]
+    got = reports.companions(spark.createDataFrame(rows, "userId string, sessionId long, id long"), 3).collect()
+    least = {(a, b, 1) for a in range(40) for b in [x for x in range(4) if x != a][:3]}
+    assert len(got) == len(least) + 2
+    assert {tuple(r) for r in got} == least | {(30, 39, 2), (39, 30, 2)}
