@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from playmart import session
 from playmart.functions.predicates import is_blank, normal_form
 from playmart.operators.components import component_labels, connected_components
+from playmart.operators.dedup import keep_first
 from playmart.plans import lake as L
 from playmart.plans import reports, star
 from playmart.plans.star import plays
@@ -112,3 +113,11 @@ def test_only_companions_that_can_be_ranked_are_sorted(spark):
     least = {(a, b, 1) for a in range(40) for b in [x for x in range(4) if x != a][:3]}
     assert len(got) == len(least) + 2
     assert {tuple(r) for r in got} == least | {(30, 39, 2), (39, 30, 2)}
+
+
+def test_columns_that_order_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(1, "b", "x", 5), (1, "a", None, 6), (1, "a", "z", 7), (2, None, "y", 8)], "k int, name string, place string, n int")
+    first = keep_first(rows, ["k"], ["name", "place"])
+    assert {tuple(r) for r in first.collect()} == {(1, "a", "z", 7), (2, None, "y", 8)}
+    shuffled = first._jdf.queryExecution().analyzed().children().apply(0).schema().simpleString()
+    assert shuffled.count(":string") == 2
