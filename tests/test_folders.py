@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from playmart import session
 from playmart.schemas import SONGS
 from playmart.sources import folders, lake
 
@@ -62,3 +63,9 @@ def test_json_lines_match_sparks(spark, scratch_dir):
     songs.write.partitionBy("letter").json(f"{scratch_dir}/plain")
     lines = [sorted(r.value for r in spark.read.text(f"{scratch_dir}/{name}").collect()) for name in ("lines", "plain")]
     assert lines[0] == lines[1]
+
+
+def test_a_task_reads_many_small_files(spark, scratch_dir):
+    session.prepare(spark)
+    lake.write_table(_songs(spark, [f"A{i}" for i in range(300)]), scratch_dir, SONGS)
+    assert lake.read_table(spark, scratch_dir, SONGS).rdd.getNumPartitions() < 30
