@@ -69,3 +69,14 @@ def test_a_task_reads_many_small_files(spark, scratch_dir):
     session.prepare(spark)
     lake.write_table(_songs(spark, [f"A{i}" for i in range(300)]), scratch_dir, SONGS)
     assert lake.read_table(spark, scratch_dir, SONGS).rdd.getNumPartitions() < 30
+
+
+def test_thousands_of_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    session.prepare(spark)
+    folders.append_folders(_songs(spark, [f"A{i}" for i in range(100)]), f"{scratch_dir}/lines", ("artist_id",), kind="json")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    spark.read.schema(SONGS.schema).json(f"{scratch_dir}/lines/*/*.json")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    stages = [s for job in seen.getJobIdsForGroup("listing") for s in seen.getJobInfo(job).stageIds]
+    assert 0 < sum(seen.getStageInfo(s).numTasks for s in stages) <= 64
